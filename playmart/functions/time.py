@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_NTZ = "1970-01-01 00:00:00"  # the epoch as a zone-less timestamp
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +23,7 @@ def epoch_ms_to_utc(ms: Column | str) -> Column:
 
     ``1702857600000`` becomes ``2023-12-18 00:00:00.000``. NULL stays NULL.
     """
-    return F.timestamp_add("MILLISECOND", _col(ms), _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", _col(ms), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def epoch_ms_to_local(ms: Column | str, tz: str) -> Column:

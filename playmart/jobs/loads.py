@@ -25,6 +25,7 @@ from playmart.plans.staging import event_batch, loadable_events, loadable_songs,
 from playmart.plans.warehouse import Warehouse, fresh_warehouse
 from playmart.schema import ARRIVAL_ORDER
 from playmart.sources.tables import log_records, read_table, song_records, stored_tables
+from playmart.jobs.sql_parts import EVENT_BATCH, SONG_BATCH, SONGS_TOO_LONG, USER_ID
 
 ORDER = list(ARRIVAL_ORDER)
 
@@ -175,3 +176,152 @@ def upsert_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = project_users(log_records(spark, tables_dir), keep=ARRIVAL_ORDER)
     batch = rows.withColumn("user_id", to_int32("user_id")).where(F.col("user_id").isNotNull())
     return upsert_rows(target, batch, ["user_id"], ORDER, ["level"]).drop("_change")
+
+
+# ------------------------------------------------------------ the steps in SQL (DuckDB)
+
+_CLEAN_SONGS = f"{SONG_BATCH}, clean_s AS (SELECT * FROM staged_s WHERE reason IS NULL)"
+_CLEAN_EVENTS = f"""{EVENT_BATCH}, clean_e AS (
+  SELECT *, epoch_ms(ts) AS start_time, CAST(uid AS BIGINT) AS user_id FROM staged_e WHERE reason IS NULL
+)"""
+
+LOAD_ARTISTS_SQL = f"""
+WITH {_CLEAN_SONGS}, f AS (
+  SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+         artist_longitude AS longitude,
+         row_number() OVER (PARTITION BY artist_id ORDER BY file_path, line_no) AS r
+  FROM clean_s
+)
+SELECT * FROM stored_artists
+UNION ALL
+SELECT artist_id, name, location, latitude, longitude FROM f
+WHERE r = 1 AND artist_id NOT IN (SELECT artist_id FROM stored_artists)
+"""
+
+LOAD_SONGS_SQL = f"""
+WITH {_CLEAN_SONGS}, f AS (
+  SELECT song_id, title, artist_id, year, duration,
+         row_number() OVER (PARTITION BY song_id ORDER BY file_path, line_no) AS r
+  FROM clean_s
+)
+SELECT * FROM stored_songs
+UNION ALL
+SELECT song_id, title, artist_id, year, duration FROM f
+WHERE r = 1 AND song_id NOT IN (SELECT song_id FROM stored_songs)
+"""
+
+LOAD_TIME_SQL = f"""
+WITH {_CLEAN_EVENTS}, t AS (SELECT DISTINCT start_time FROM clean_e WHERE start_time IS NOT NULL)
+SELECT * FROM stored_time
+UNION ALL
+SELECT start_time, CAST(hour(start_time) AS INT), CAST(day(start_time) AS INT), CAST(week(start_time) AS INT),
+       CAST(month(start_time) AS INT), CAST(year(start_time) AS INT), CAST(dayofweek(start_time) AS INT)
+FROM t WHERE start_time NOT IN (SELECT start_time FROM stored_time)
+"""
+
+LOAD_USERS_FIRST_SQL = f"""
+WITH {_CLEAN_EVENTS}, f AS (
+  SELECT user_id, firstName AS first_name, lastName AS last_name, gender, level,
+         row_number() OVER (PARTITION BY user_id ORDER BY file_path, line_no) AS r
+  FROM clean_e WHERE user_id IS NOT NULL AND user_id <> 0
+)
+SELECT * FROM stored_users
+UNION ALL
+SELECT user_id, first_name, last_name, gender, level FROM f
+WHERE r = 1 AND user_id NOT IN (SELECT user_id FROM stored_users)
+"""
+
+LOAD_SONGPLAYS_BULK_SQL = f"""
+WITH {_CLEAN_SONGS}, {_CLEAN_EVENTS},
+best AS (
+  SELECT title, artist_name AS name, duration, min(struct_pack(s := song_id, a := artist_id)) AS b
+  FROM clean_s WHERE title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL
+  GROUP BY title, artist_name, duration
+), f AS (
+  SELECT *, row_number() OVER (PARTITION BY start_time, user_id ORDER BY file_path, line_no) AS r FROM clean_e
+)
+SELECT * FROM stored_songplays
+UNION ALL
+SELECT e.start_time, e.user_id, e.level, b.b.s, b.b.a, e.sessionId, e.location, e.userAgent, e.song, e.artist
+FROM f e LEFT JOIN best b ON e.song = b.title AND e.artist = b.name AND e.length = b.duration
+WHERE e.r = 1 AND NOT EXISTS (
+  SELECT 1 FROM stored_songplays s WHERE s.start_time = e.start_time AND s.user_id = e.user_id)
+"""
+
+_PLAYS = f"""plays AS (
+  SELECT *, epoch_ms(ts) AS start_time, CAST({USER_ID} AS BIGINT) AS user_id,
+         CASE WHEN isnan(length) THEN NULL ELSE length END AS len
+  FROM log_records WHERE page = 'NextSong' AND ts IS NOT NULL
+), good AS (SELECT * FROM plays WHERE user_id IS NOT NULL)"""
+
+_LATEST_LEVEL = """ranked AS (
+  SELECT user_id, firstName, lastName, gender, level,
+         row_number() OVER (PARTITION BY user_id ORDER BY file_path, line_no) AS a,
+         row_number() OVER (PARTITION BY user_id ORDER BY file_path DESC, line_no DESC) AS z
+  FROM batch
+), firsts AS (SELECT * FROM ranked WHERE a = 1), lasts AS (SELECT user_id, level FROM ranked WHERE z = 1)
+SELECT s.user_id, s.first_name, s.last_name, s.gender,
+       CASE WHEN l.user_id IS NOT NULL THEN l.level ELSE s.level END AS level
+FROM stored_users s LEFT JOIN lasts l ON s.user_id = l.user_id
+UNION ALL
+SELECT f.user_id, f.firstName, f.lastName, f.gender, l.level
+FROM firsts f JOIN lasts l ON f.user_id = l.user_id
+WHERE f.user_id NOT IN (SELECT user_id FROM stored_users)
+"""
+
+LOAD_USERS_LATEST_LEVEL_SQL = f"""
+WITH {_PLAYS}, batch AS (SELECT * FROM good), {_LATEST_LEVEL}"""
+
+UPSERT_COLUMNS_SQL = f"""
+WITH batch AS (
+  SELECT CAST({USER_ID} AS BIGINT) AS user_id, firstName, lastName, gender, level, file_path, line_no
+  FROM log_records WHERE {USER_ID} IS NOT NULL
+), {_LATEST_LEVEL}"""
+
+LOAD_SONGPLAYS_PLAYS_SQL = f"""
+WITH {_PLAYS},
+first_rec AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS r FROM song_records) WHERE r = 1
+), rec AS (
+  SELECT file_path, line_no, song_id, title, artist_id, year, artist_name,
+         CASE WHEN isnan(duration) THEN NULL ELSE duration END AS duration
+  FROM first_rec WHERE song_id IS NOT NULL AND artist_id IS NOT NULL AND NOT ({SONGS_TOO_LONG})
+), new_artists AS (
+  SELECT artist_id, artist_name AS name FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY file_path, line_no) AS k FROM rec) WHERE k = 1
+  AND artist_id NOT IN (SELECT artist_id FROM stored_artists)
+), new_songs AS (
+  SELECT song_id, title, artist_id, duration FROM (
+    SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY file_path, line_no) AS k FROM rec) WHERE k = 1
+  AND song_id NOT IN (SELECT song_id FROM stored_songs)
+), artists AS (SELECT artist_id, name FROM stored_artists UNION ALL SELECT * FROM new_artists),
+songs AS (SELECT song_id, title, artist_id, duration FROM stored_songs UNION ALL SELECT * FROM new_songs),
+best AS (
+  SELECT s.title, a.name, s.duration, min(struct_pack(s := s.song_id, a := s.artist_id)) AS b
+  FROM songs s JOIN artists a ON s.artist_id = a.artist_id
+  WHERE s.title IS NOT NULL AND a.name IS NOT NULL AND s.duration IS NOT NULL
+  GROUP BY s.title, a.name, s.duration
+), f AS (
+  SELECT *, row_number() OVER (PARTITION BY start_time, user_id ORDER BY file_path, line_no) AS q FROM good
+)
+SELECT * FROM stored_songplays
+UNION ALL
+SELECT e.start_time, e.user_id, e.level, b.b.s, b.b.a, e.sessionId, e.location, e.userAgent, e.song, e.artist
+FROM f e LEFT JOIN best b ON e.song = b.title AND e.artist = b.name AND e.len = b.duration
+WHERE e.q = 1 AND NOT EXISTS (
+  SELECT 1 FROM stored_songplays s WHERE s.start_time = e.start_time AND s.user_id = e.user_id)
+"""
+
+INSERT_IF_ABSENT_SQL = """
+WITH b AS (
+  SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+         artist_longitude AS longitude,
+         row_number() OVER (PARTITION BY artist_id ORDER BY file_path, line_no) AS r
+  FROM song_records WHERE artist_id IS NOT NULL
+)
+SELECT * FROM stored_artists
+UNION ALL
+SELECT artist_id, name, location, latitude, longitude FROM b
+WHERE r = 1 AND artist_id NOT IN (SELECT artist_id FROM stored_artists)
+"""

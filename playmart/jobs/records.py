@@ -18,17 +18,7 @@ from playmart.operators import aggregates, filters, projections
 from playmart.operators.keyed import first_per_key, last_per_key
 from playmart.schema import ARRIVAL_ORDER, ORIGIN_FIELDS
 from playmart.sources.tables import INPUT_TABLES, log_records, read_table, song_records
-
-# SQL fragments shared by the oracles (DuckDB dialect)
-_INT32 = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
-_USER_ID = _INT32.format(c="userId")
-_NON_EMPTY = (
-    "NOT (artist IS NULL AND auth IS NULL AND firstName IS NULL AND gender IS NULL AND itemInSession IS NULL "
-    "AND lastName IS NULL AND length IS NULL AND level IS NULL AND location IS NULL AND method IS NULL "
-    "AND page IS NULL AND registration IS NULL AND sessionId IS NULL AND song IS NULL AND status IS NULL "
-    "AND ts IS NULL AND userAgent IS NULL AND userId IS NULL)"
-)
-
+from playmart.jobs.sql_parts import NON_EMPTY, USER_ID
 
 # ------------------------------------------------------------ projections
 
@@ -132,7 +122,7 @@ def filter_valid_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FILTER_VALID_USERS_SQL = f"""
 SELECT file_path, line_no, CAST(uid AS BIGINT) AS user_id FROM (
-  SELECT file_path, line_no, {_USER_ID} AS uid FROM log_records WHERE userId IS DISTINCT FROM ''
+  SELECT file_path, line_no, {USER_ID} AS uid FROM log_records WHERE userId IS DISTINCT FROM ''
 ) WHERE uid IS NOT NULL AND uid <> 0
 """
 
@@ -158,7 +148,7 @@ def stop_at_empty_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STOP_AT_EMPTY_RECORD_SQL = f"""
 WITH stops AS (
-  SELECT file_path, min(line_no) AS e FROM log_records WHERE NOT ({_NON_EMPTY}) GROUP BY file_path
+  SELECT file_path, min(line_no) AS e FROM log_records WHERE NOT ({NON_EMPTY}) GROUP BY file_path
 )
 SELECT DISTINCT l.file_path, l.line_no, l.ts, l.userId, l.page
 FROM log_records l LEFT JOIN stops s ON l.file_path = s.file_path
@@ -207,7 +197,7 @@ def cast_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CAST_TO_SCHEMA_SQL = f"""
 SELECT userId, CAST(uid AS BIGINT) AS user_id, uid IS NOT NULL AS ok
-FROM (SELECT DISTINCT userId, {_USER_ID} AS uid FROM log_records WHERE userId IS NOT NULL)
+FROM (SELECT DISTINCT userId, {USER_ID} AS uid FROM log_records WHERE userId IS NOT NULL)
 """
 
 
@@ -324,7 +314,7 @@ def level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LEVEL_CHANGES_SQL = f"""
 WITH p AS (
-  SELECT CAST({_USER_ID} AS BIGINT) AS user_id, level, file_path, line_no
+  SELECT CAST({USER_ID} AS BIGINT) AS user_id, level, file_path, line_no
   FROM log_records WHERE page = 'NextSong'
 ), r AS (
   SELECT user_id, level,

@@ -13,79 +13,17 @@ from playmart.operators.keyed import first_per_key
 from playmart.plans import staging
 from playmart.schema import ARRIVAL_ORDER, ORIGIN_FIELDS
 from playmart.sources.tables import log_records, read_table, song_records
-
-ORDER = list(ARRIVAL_ORDER)
-
-# ------------------------------------------------------------ SQL fragments (DuckDB)
-
-_INT32 = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
-_NON_EMPTY = (
-    "NOT (artist IS NULL AND auth IS NULL AND firstName IS NULL AND gender IS NULL AND itemInSession IS NULL "
-    "AND lastName IS NULL AND length IS NULL AND level IS NULL AND location IS NULL AND method IS NULL "
-    "AND page IS NULL AND registration IS NULL AND sessionId IS NULL AND song IS NULL AND status IS NULL "
-    "AND ts IS NULL AND userAgent IS NULL AND userId IS NULL)"
-)
-
-
-def _long(c: str, n: int) -> str:
-    return f"coalesce(length(rtrim({c})) > {n}, false)"
-
-
-_EVENTS_TOO_LONG = " OR ".join(
-    [_long("firstName", 64), _long("lastName", 64), _long("level", 32), _long("gender", 1)]
-)
-_SONGS_TOO_LONG = " OR ".join(
-    [_long("song_id", 64), _long("artist_id", 64), _long("title", 256), _long("artist_name", 256),
-     _long("artist_location", 256)]
+from playmart.jobs.sql_parts import (
+    EVENT_BATCH,
+    INT32,
+    NON_EMPTY,
+    SONG_BATCH,
+    STAGED_EVENT_COLUMNS,
+    STAGED_SONG_COLUMNS,
+    too_long,
 )
 
-# log candidates with 'NaN' text read as NULL, user id parsed
-_EVENTS_CTE = f"""
-events AS (
-  SELECT *, {_INT32.format(c="userId")} AS uid FROM (
-    SELECT file_path, line_no, ts, NULLIF(userId, 'NaN') AS userId, NULLIF(level, 'NaN') AS level,
-           sessionId, NULLIF(location, 'NaN') AS location, NULLIF(userAgent, 'NaN') AS userAgent,
-           NULLIF(firstName, 'NaN') AS firstName, NULLIF(lastName, 'NaN') AS lastName,
-           NULLIF(gender, 'NaN') AS gender, NULLIF(song, 'NaN') AS song, NULLIF(artist, 'NaN') AS artist,
-           CASE WHEN isnan(length) THEN NULL ELSE length END AS length
-    FROM log_records WHERE {_NON_EMPTY} AND userId IS DISTINCT FROM ''
-  )
-), staged_e AS (
-  SELECT *, CASE
-      WHEN userId IS NOT NULL AND uid IS NULL THEN 'user_id_not_int'
-      WHEN {_EVENTS_TOO_LONG} THEN 'too_long'
-      WHEN userId IS NULL THEN 'user_id_null'
-      WHEN uid = 0 THEN 'user_id_zero'
-      WHEN ts IS NULL THEN 'start_time_null' END AS reason,
-    NOT (userId IS NOT NULL AND uid IS NULL) AND NOT ({_EVENTS_TOO_LONG}) AS fits
-  FROM events
-)"""
-
-# song candidates with 'NaN' text and NaN numbers read as NULL
-_SONGS_CTE = f"""
-songs AS (
-  SELECT file_path, line_no, num_songs, NULLIF(artist_id, 'NaN') AS artist_id,
-         CASE WHEN isnan(artist_latitude) THEN NULL ELSE artist_latitude END AS artist_latitude,
-         CASE WHEN isnan(artist_longitude) THEN NULL ELSE artist_longitude END AS artist_longitude,
-         NULLIF(artist_location, 'NaN') AS artist_location, NULLIF(artist_name, 'NaN') AS artist_name,
-         NULLIF(song_id, 'NaN') AS song_id, NULLIF(title, 'NaN') AS title,
-         CASE WHEN isnan(duration) THEN NULL ELSE duration END AS duration, year
-  FROM song_records WHERE song_id IS DISTINCT FROM ''
-), staged_s AS (
-  SELECT *, CASE
-      WHEN song_id IS NULL THEN 'song_id_null'
-      WHEN artist_id IS NULL THEN 'artist_id_null'
-      WHEN {_SONGS_TOO_LONG} THEN 'too_long' END AS reason,
-    NOT ({_SONGS_TOO_LONG}) AS fits
-  FROM songs
-)"""
-
-_STAGED_EVENT_COLUMNS = """epoch_ms(ts) AS start_time, CAST(uid AS BIGINT) AS user_id, level, sessionId AS session_id,
-       location, userAgent AS user_agent, firstName AS first_name, lastName AS last_name, gender, song,
-       artist, length"""
-_STAGED_SONG_COLUMNS = """song_id, title, artist_id, year, duration, artist_name AS name,
-       artist_location AS location, artist_latitude AS latitude, artist_longitude AS longitude"""
-
+ORDER = list(ARRIVAL_ORDER)
 
 # ------------------------------------------------------------ staging
 
@@ -103,7 +41,7 @@ def stage_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.staged_songs(_song_batch(spark, tables_dir))
 
 
-STAGE_SONGS_SQL = f"WITH {_SONGS_CTE} SELECT {_STAGED_SONG_COLUMNS} FROM staged_s WHERE fits"
+STAGE_SONGS_SQL = f"WITH {SONG_BATCH} SELECT {STAGED_SONG_COLUMNS} FROM staged_s WHERE fits"
 
 
 def stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +49,7 @@ def stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.staged_events(_event_batch(spark, tables_dir))
 
 
-STAGE_EVENTS_SQL = f"WITH {_EVENTS_CTE} SELECT {_STAGED_EVENT_COLUMNS} FROM staged_e WHERE fits"
+STAGE_EVENTS_SQL = f"WITH {EVENT_BATCH} SELECT {STAGED_EVENT_COLUMNS} FROM staged_e WHERE fits"
 
 
 def quarantine_bulk_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +58,7 @@ def quarantine_bulk_violations(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 QUARANTINE_BULK_VIOLATIONS_SQL = f"""
-WITH {_SONGS_CTE}, {_EVENTS_CTE}
+WITH {SONG_BATCH}, {EVENT_BATCH}
 SELECT DISTINCT 'song_records' AS table_name, file_path, line_no, reason FROM staged_s WHERE reason IS NOT NULL
 UNION
 SELECT DISTINCT 'log_records', file_path, line_no, reason FROM staged_e WHERE reason IS NOT NULL
@@ -149,8 +87,8 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CHECK_UNIQUE_SQL = f"""
 SELECT start_time, user_id, COUNT(*) AS n FROM (
-  SELECT epoch_ms(ts) AS start_time, CAST({_INT32.format(c="userId")} AS BIGINT) AS user_id
-  FROM log_records WHERE {_NON_EMPTY} AND userId IS DISTINCT FROM ''
+  SELECT epoch_ms(ts) AS start_time, CAST({INT32.format(c="userId")} AS BIGINT) AS user_id
+  FROM log_records WHERE {NON_EMPTY} AND userId IS DISTINCT FROM ''
 ) WHERE start_time IS NOT NULL AND user_id IS NOT NULL
 GROUP BY start_time, user_id HAVING COUNT(*) > 1
 """
@@ -173,7 +111,7 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CHECK_NOT_NULL_SQL = f"""
 WITH l AS (SELECT file_path, line_no, ts, NULLIF(userId, 'NaN') AS uid FROM log_records
-           WHERE {_NON_EMPTY} AND userId IS DISTINCT FROM ''),
+           WHERE {NON_EMPTY} AND userId IS DISTINCT FROM ''),
      s AS (SELECT file_path, line_no, NULLIF(song_id, 'NaN') AS sid, NULLIF(artist_id, 'NaN') AS aid
            FROM song_records WHERE song_id IS DISTINCT FROM '')
 SELECT DISTINCT 'log_records' AS table_name, file_path, line_no, 'start_time' AS column_name FROM l WHERE ts IS NULL
@@ -232,12 +170,12 @@ def _bad(table: str, column: str, cond: str, where: str) -> str:
     )
 
 
-_LOG_WHERE = f"{_NON_EMPTY} AND userId IS DISTINCT FROM ''"
+_LOG_WHERE = f"{NON_EMPTY} AND userId IS DISTINCT FROM ''"
 _SONG_WHERE = "song_id IS DISTINCT FROM ''"
 CHECK_COLUMN_TYPES_SQL = "\nUNION\n".join(
-    [_bad("log_records", "userId", f"userId IS NOT NULL AND ({_INT32.format(c='userId')}) IS NULL", _LOG_WHERE)]
-    + [_bad("log_records", c, _long(c, n), _LOG_WHERE) for c, n in staging.EVENT_LENGTHS.items()]
-    + [_bad("song_records", c, _long(c, n), _SONG_WHERE) for c, n in staging.SONG_LENGTHS.items()]
+    [_bad("log_records", "userId", f"userId IS NOT NULL AND ({INT32.format(c='userId')}) IS NULL", _LOG_WHERE)]
+    + [_bad("log_records", c, too_long(c, n), _LOG_WHERE) for c, n in staging.EVENT_LENGTHS.items()]
+    + [_bad("song_records", c, too_long(c, n), _SONG_WHERE) for c, n in staging.SONG_LENGTHS.items()]
 )
 
 # ------------------------------------------------------------ joins
@@ -304,7 +242,7 @@ def project_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PROJECT_SONGPLAYS_SQL = f"""
 WITH {_BEST_STORED}
-SELECT epoch_ms(l.ts) AS start_time, CAST({_INT32.format(c="l.userId")} AS BIGINT) AS user_id, l.level,
+SELECT epoch_ms(l.ts) AS start_time, CAST({INT32.format(c="l.userId")} AS BIGINT) AS user_id, l.level,
        b.b.s AS song_id, b.b.a AS artist_id, l.sessionId AS session_id, l.location, l.userAgent AS user_agent
 FROM log_records l LEFT JOIN best b ON l.song = b.title AND l.artist = b.name AND l.length = b.duration
 WHERE l.page = 'NextSong'
@@ -320,9 +258,9 @@ def join_events_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 JOIN_EVENTS_STAGING_SQL = f"""
-WITH {_SONGS_CTE}, {_EVENTS_CTE},
-e AS (SELECT {_STAGED_EVENT_COLUMNS} FROM staged_e WHERE fits),
-s AS (SELECT {_STAGED_SONG_COLUMNS} FROM staged_s WHERE fits)
+WITH {SONG_BATCH}, {EVENT_BATCH},
+e AS (SELECT {STAGED_EVENT_COLUMNS} FROM staged_e WHERE fits),
+s AS (SELECT {STAGED_SONG_COLUMNS} FROM staged_s WHERE fits)
 SELECT e.start_time, e.user_id, e.song, e.artist, e.length, s.song_id, s.artist_id
 FROM e LEFT JOIN s ON e.song = s.title AND e.artist = s.name AND e.length = s.duration
 """
@@ -334,8 +272,8 @@ def join_events_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 JOIN_EVENTS_DIMENSIONS_SQL = f"""
-WITH {_EVENTS_CTE},
-e AS (SELECT {_STAGED_EVENT_COLUMNS} FROM staged_e WHERE fits),
+WITH {EVENT_BATCH},
+e AS (SELECT {STAGED_EVENT_COLUMNS} FROM staged_e WHERE fits),
 c AS (SELECT s.song_id, s.title, s.artist_id, s.duration, a.name
       FROM stored_songs s JOIN stored_artists a ON s.artist_id = a.artist_id)
 SELECT e.start_time, e.user_id, e.song, e.artist, e.length, c.song_id, c.artist_id
@@ -351,7 +289,7 @@ def anti_join_new_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ANTI_JOIN_NEW_TIMES_SQL = f"""
 SELECT DISTINCT epoch_ms(ts) AS start_time FROM log_records
-WHERE {_NON_EMPTY} AND userId IS DISTINCT FROM '' AND ts IS NOT NULL
+WHERE {NON_EMPTY} AND userId IS DISTINCT FROM '' AND ts IS NOT NULL
   AND epoch_ms(ts) NOT IN (SELECT start_time FROM stored_time)
 """
 
