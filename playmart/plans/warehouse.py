@@ -49,6 +49,16 @@ def new_location(spark: SparkSession, prefix: str) -> str:
     return f"{scratch_root(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as parquet to a fresh folder under the shared
+    checkpoint folder and return it read back. Later steps read the written
+    rows (columnar, pruned) instead of recomputing them, and the lineage is
+    cut, so a lost executor costs a re-read, not a recomputation."""
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class Warehouse:
     """The star tables of one catalog database."""
 
@@ -142,6 +152,17 @@ class Warehouse:
     def count(self, name: str) -> int:
         return self.spark.table(self.qualified(name)).count()
 
+    def counts(self, names: Iterable[str]) -> dict[str, int]:
+        """Row counts of several tables, computed in one job."""
+        parts = [
+            self.spark.table(self.qualified(n)).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
+            for n in names
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return {r["t"]: r["n"] for r in out.collect()}
+
     # -------------------------------------------------------------- writes
 
     def _layout(self, name: str, df: DataFrame) -> DataFrame:
