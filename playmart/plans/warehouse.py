@@ -135,27 +135,34 @@ class Warehouse:
 
     # -------------------------------------------------------------- reads
 
+    def _table(self, name: str) -> DataFrame:
+        """The table as stored now. Its file listing is refreshed first: a
+        stream's micro-batches write through their own session, whose writes
+        do not reach this session's cached listing."""
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        return self.spark.table(self.qualified(name))
+
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns (the storage partition column
         is left out)."""
-        return self.spark.table(self.qualified(name)).select(*TABLES[name].column_names)
+        return self._table(name).select(*TABLES[name].column_names)
 
     def read_dates(self, name: str, dates: list) -> DataFrame:
         """Rows of a date-partitioned table in the given dates only; the filter
         on the partition column prunes every other partition from the scan."""
         spec = TABLES[name]
-        df = self.spark.table(self.qualified(name))
+        df = self._table(name)
         if spec.date_partitioned:
             df = df.where(F.col(PARTITION_COLUMN).isin(list(dates)))
         return df.select(*spec.column_names)
 
     def count(self, name: str) -> int:
-        return self.spark.table(self.qualified(name)).count()
+        return self._table(name).count()
 
     def counts(self, names: Iterable[str]) -> dict[str, int]:
         """Row counts of several tables, computed in one job."""
         parts = [
-            self.spark.table(self.qualified(n)).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
+            self._table(n).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
             for n in names
         ]
         out = parts[0]
