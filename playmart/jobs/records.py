@@ -391,7 +391,7 @@ UNION ALL SELECT 'stored_time', COUNT(start_time) FROM stored_time
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file: its distinct lines and how many of them are plays."""
     lines = log_records(spark, tables_dir).select(
-        "file_path", "line_no", filters.is_play().cast("int").alias("play")
+        "file_path", "line_no", F.coalesce(filters.is_play(), F.lit(False)).cast("int").alias("play")
     ).distinct()
     return lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("play").cast("bigint").alias("plays")

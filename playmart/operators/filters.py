@@ -17,8 +17,9 @@ PLAY_PAGE = "NextSong"  # page name of a play event; compared exactly
 
 
 def is_play() -> Column:
-    """The event is a play: page is exactly ``'NextSong'`` (NULL page is not)."""
-    return F.coalesce(F.col("page") == F.lit(PLAY_PAGE), F.lit(False))
+    """The event is a play: page is exactly ``'NextSong'``. NULL for a NULL
+    page, which a filter drops; a plain equality is pushed into the scan."""
+    return F.col("page") == F.lit(PLAY_PAGE)
 
 
 def is_empty_record(fields=LOG_FIELDS) -> Column:
