@@ -11,6 +11,7 @@ from playmart.functions import epoch_ms_to_utc, is_int32_text, longer_than, nan_
 from playmart.operators import checks, filters, joins
 from playmart.operators.keyed import first_per_key
 from playmart.plans import staging
+from playmart.plans.reports import unmatched_plays as most_unmatched
 from playmart.schema import ARRIVAL_ORDER, ORIGIN_FIELDS
 from playmart.sources.tables import log_records, read_table, song_records
 from playmart.jobs.sql_parts import (
@@ -356,3 +357,24 @@ FROM log_records l LEFT JOIN triples t ON l.song = t.title AND l.artist = t.name
 WHERE l.page = 'NextSong' AND l.ts IS NOT NULL
 GROUP BY 1
 """
+
+
+def unmatched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most-played (song, artist, length) triples of the raw log that
+    resolve to no stored catalog song."""
+    plays = filters.filter_next_song(log_records(spark, tables_dir))
+    return most_unmatched(plays, _stored_catalog(spark, tables_dir))
+
+
+UNMATCHED_PLAYS_SQL = """
+WITH c AS (
+  SELECT DISTINCT s.title, a.name, s.duration FROM stored_songs s JOIN stored_artists a ON s.artist_id = a.artist_id
+), p AS (
+  SELECT song, artist, length, COUNT(*) AS plays FROM log_records
+  WHERE page = 'NextSong' AND song IS NOT NULL GROUP BY song, artist, length
+)
+SELECT p.song, p.artist, p.length, p.plays FROM p
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.title = p.song AND c.name = p.artist AND c.duration = p.length)
+ORDER BY plays DESC, song NULLS LAST, artist NULLS LAST, length NULLS LAST
+LIMIT 20
+"""

@@ -66,3 +66,21 @@ def approx_users_by_level(songplays: DataFrame, rel_error: float = 0.02) -> Data
     99% confidence, for fact tables too large for exact distinct counts."""
     rows = songplays.where(F.col("level").isNotNull()).select("level", "user_id")
     return approx_distinct(rows, ["level"], "user_id", "users", rel_error)
+
+
+def unmatched_plays(plays: DataFrame, catalog: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most-played ``(song, artist, length)`` triples that resolve to
+    no catalog song, for catalog curation: song, artist, length, plays.
+
+    Plays are counted per triple first (a partial aggregate, so very popular
+    songs cost one row per task), and only the counted triples are checked
+    against the catalog."""
+    counts = (
+        plays.where(F.col("song").isNotNull())
+        .groupBy("song", "artist", "length")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+    triples = catalog.select("title", "name", "duration").distinct()
+    on = [counts["song"] == triples["title"], counts["artist"] == triples["name"], counts["length"] == triples["duration"]]
+    missing = counts.join(triples, on, "left_anti")
+    return top_k(missing, "plays", ["song", "artist", "length"], k)
