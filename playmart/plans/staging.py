@@ -37,10 +37,16 @@ from playmart.schema import ORIGIN_FIELDS, STAGING_EVENTS, STAGING_SONGS
 
 PROFILES = ("bulk", "plays")
 
-# Declared lengths checked on raw song fields (raw name -> characters).
-SONG_LENGTHS = {"song_id": 64, "artist_id": 64, "title": 256, "artist_name": 256, "artist_location": 256}
-# Declared lengths checked on raw log fields.
-EVENT_LENGTHS = {"firstName": 64, "lastName": 64, "level": 32, "gender": 1}
+
+def _declared_lengths(mapping, spec) -> dict[str, int]:
+    """Raw field -> declared length of the staging column it lands in."""
+    lengths = {c.name: c.length for c in spec.columns if c.length}
+    return {raw: lengths[staged] for raw, staged in mapping if staged in lengths}
+
+
+# Declared lengths checked on raw song and log fields (raw name -> characters).
+SONG_LENGTHS = _declared_lengths(STAGING_SONG_COLUMNS, STAGING_SONGS)
+EVENT_LENGTHS = _declared_lengths(STAGING_EVENT_COLUMNS, STAGING_EVENTS)
 
 
 def _any(conds: list[Column]) -> Column:
