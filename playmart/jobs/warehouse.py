@@ -56,3 +56,16 @@ def query_sql(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_SQL) -> D
     for star, df in stored_tables(spark, tables_dir).items():
         df.createOrReplaceTempView(star)
     return spark.sql(sql)
+
+
+def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``CREATE TABLE IF NOT EXISTS`` for the seven tables of a warehouse that
+    already holds the stored star tables: the star tables keep their rows and
+    the staging tables are created empty. Returns the listing."""
+    name = f"playmart_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE `{name}` LOCATION '{new_location(spark, name)}'")
+    wh = Warehouse(spark, name)
+    wh.create_tables(STAR_TABLES)
+    wh.import_tables(stored_tables(spark, tables_dir))
+    wh.create_tables()
+    return wh.listing()

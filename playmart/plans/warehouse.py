@@ -23,6 +23,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.checks import check_foreign_key, check_unique
 from playmart.schema import DROP_ORDER, PARTITION_COLUMN, STAR_TABLES, TABLES, TableSpec
 
 _NEXT = "__next"  # suffix of the side table used by replace()
@@ -227,3 +228,48 @@ def fresh_warehouse(spark: SparkSession, prefix: str = "playmart") -> Warehouse:
     checkpoint folder."""
     name = f"{prefix}_{uuid.uuid4().hex[:12]}"
     return Warehouse.open(spark, name, new_location(spark, name))
+
+
+def check_warehouse(wh: Warehouse) -> DataFrame:
+    """Every broken rule in the star tables: repeated keys, NULLs in required
+    columns and references without a parent row. Columns table_name, rule,
+    column_name, value (as text), n (rows). Empty when the warehouse holds."""
+    parts = []
+    for name in STAR_TABLES:
+        spec = TABLES[name]
+        table = wh.read(name)
+        dupes = check_unique(table.where(" AND ".join(f"`{k}` IS NOT NULL" for k in spec.key)), list(spec.key))
+        parts.append(
+            dupes.select(
+                F.lit(name).alias("table_name"),
+                F.lit("unique").alias("rule"),
+                F.lit(",".join(spec.key)).alias("column_name"),
+                F.concat_ws(",", *[F.col(k).cast("string") for k in spec.key]).alias("value"),
+                "n",
+            )
+        )
+        for col in spec.columns:
+            if col.required:
+                parts.append(
+                    table.where(F.col(col.name).isNull())
+                    .agg(F.count(F.lit(1)).alias("n"))
+                    .where("n > 0")
+                    .select(
+                        F.lit(name).alias("table_name"),
+                        F.lit("not_null").alias("rule"),
+                        F.lit(col.name).alias("column_name"),
+                        F.lit(None).cast("string").alias("value"),
+                        "n",
+                    )
+                )
+        for ref in spec.references:
+            orphans = check_foreign_key(table, ref.column, wh.read(ref.parent), ref.parent_column, name)
+            parts.append(
+                orphans.select(
+                    "child_table", F.lit("reference").alias("rule"), "column_name", "value", "n"
+                ).withColumnRenamed("child_table", "table_name")
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

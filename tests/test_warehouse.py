@@ -4,8 +4,11 @@ import uuid
 
 from helpers import log, logs_df
 from playmart.jobs import warehouse as warehouse_jobs
+from playmart.jobs.loads import seeded_warehouse
 from playmart.jobs.warehouse import replace_staging
-from playmart.plans.warehouse import Warehouse, fresh_warehouse, new_location
+from playmart.plans.loads import load_batch
+from playmart.plans.warehouse import Warehouse, check_warehouse, fresh_warehouse, new_location
+from playmart.sources.tables import log_records, song_records
 from playmart.schema import DROP_ORDER, TABLES
 
 
@@ -63,3 +66,17 @@ def test_query_sql_sees_the_star_tables(spark, tables_dir):
 def test_new_locations_are_unique(spark):
     a, b = new_location(spark, "x"), new_location(spark, "x")
     assert a != b and uuid.UUID(a.rsplit("-", 1)[1])
+
+
+def test_create_tables_keeps_existing_rows(spark, tables_dir):
+    rows = {r["table_name"]: r["rows"] for r in warehouse_jobs.create_tables(spark, tables_dir).collect()}
+    assert rows["staging_songs"] == 0 and rows["staging_events"] == 0
+    assert rows["songplays"] > 0 and rows["users"] > 0
+
+
+def test_loaded_warehouse_keeps_keys_not_null_and_references(spark, tables_dir):
+    for profile in ("bulk", "plays"):
+        wh = seeded_warehouse(spark, tables_dir)
+        assert check_warehouse(wh).count() == 0
+        load_batch(wh, song_records(spark, tables_dir), log_records(spark, tables_dir), profile, on_violation="quarantine")
+        assert check_warehouse(wh).count() == 0
