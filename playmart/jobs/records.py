@@ -15,7 +15,6 @@ from playmart.functions import (
     weekday_sunday0,
 )
 from playmart.operators import aggregates, filters, projections
-from playmart.operators.keyed import first_per_key, last_per_key
 from playmart.schema import ARRIVAL_ORDER, ORIGIN_FIELDS
 from playmart.sources.tables import INPUT_TABLES, log_records, read_table, song_records
 from playmart.jobs.sql_parts import NON_EMPTY, USER_ID
@@ -302,14 +301,16 @@ SELECT DISTINCT epoch_ms(ts) AS start_time FROM log_records WHERE page = 'NextSo
 
 
 def level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Users whose level at their first play differs from their last play's."""
+    """Users whose level at their first play differs from their last play's.
+    First and last come from one aggregate over the arrival order."""
     plays = filters.filter_next_song(log_records(spark, tables_dir)).select(
         *ARRIVAL_ORDER, to_int32("userId").alias("user_id"), "level"
     ).where(F.col("user_id").isNotNull())
-    order = list(ARRIVAL_ORDER)
-    first = first_per_key(plays, ["user_id"], order, ["level"]).withColumnRenamed("level", "first_level")
-    last = last_per_key(plays, ["user_id"], order, ["level"]).withColumnRenamed("level", "last_level")
-    return first.join(last, "user_id").where(~F.col("first_level").eqNullSafe(F.col("last_level")))
+    order = F.struct(*ARRIVAL_ORDER)
+    ends = plays.groupBy("user_id").agg(
+        F.min_by("level", order).alias("first_level"), F.max_by("level", order).alias("last_level")
+    )
+    return ends.where(~F.col("first_level").eqNullSafe(F.col("last_level")))
 
 
 LEVEL_CHANGES_SQL = f"""

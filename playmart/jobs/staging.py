@@ -323,13 +323,18 @@ def catalog_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
         .withColumn("_hit", F.lit(1))
     )
-    plays = filters.filter_next_song(log_records(spark, tables_dir)).where(F.col("ts").isNotNull()).select(
-        F.to_date(epoch_ms_to_utc("ts")).alias("day"), "song", "artist", "length"
+    # plays are counted per (day, song) first, so the join sees one row per
+    # song and day however popular the song is
+    plays = (
+        filters.filter_next_song(log_records(spark, tables_dir))
+        .where(F.col("ts").isNotNull())
+        .groupBy(F.to_date(epoch_ms_to_utc("ts")).alias("day"), "song", "artist", "length")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     on = [plays["song"] == triples["title"], plays["artist"] == triples["name"], plays["length"] == triples["duration"]]
     joined = plays.join(triples, on, "left")
     return joined.groupBy("day").agg(
-        F.count(F.lit(1)).alias("plays"), F.count("_hit").alias("matched")
+        F.sum("n").alias("plays"), F.sum(F.when(F.col("_hit").isNotNull(), F.col("n")).otherwise(0)).alias("matched")
     )
 
 
