@@ -278,9 +278,7 @@ WITH batch AS (
   FROM log_records WHERE {USER_ID} IS NOT NULL
 ), {_LATEST_LEVEL}"""
 
-LOAD_SONGPLAYS_PLAYS_SQL = f"""
-WITH {_PLAYS},
-first_rec AS (
+_PLAYS_CATALOG = f"""first_rec AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS r FROM song_records) WHERE r = 1
 ), rec AS (
@@ -296,7 +294,11 @@ first_rec AS (
     SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY file_path, line_no) AS k FROM rec) WHERE k = 1
   AND song_id NOT IN (SELECT song_id FROM stored_songs)
 ), artists AS (SELECT artist_id, name FROM stored_artists UNION ALL SELECT * FROM new_artists),
-songs AS (SELECT song_id, title, artist_id, duration FROM stored_songs UNION ALL SELECT * FROM new_songs),
+songs AS (SELECT song_id, title, artist_id, duration FROM stored_songs UNION ALL SELECT * FROM new_songs)"""
+
+LOAD_SONGPLAYS_PLAYS_SQL = f"""
+WITH {_PLAYS},
+{_PLAYS_CATALOG},
 best AS (
   SELECT s.title, a.name, s.duration, min(struct_pack(s := s.song_id, a := s.artist_id)) AS b
   FROM songs s JOIN artists a ON s.artist_id = a.artist_id
@@ -325,3 +327,102 @@ UNION ALL
 SELECT artist_id, name, location, latitude, longitude FROM b
 WHERE r = 1 AND artist_id NOT IN (SELECT artist_id FROM stored_artists)
 """
+
+LOAD_THEN_HOURLY_REPORT_SQL = f"""
+WITH sp AS ({LOAD_SONGPLAYS_PLAYS_SQL}),
+{_PLAYS},
+t AS (
+  SELECT start_time, hour FROM stored_time
+  UNION ALL
+  SELECT DISTINCT start_time, CAST(hour(start_time) AS INT) FROM good
+  WHERE start_time NOT IN (SELECT start_time FROM stored_time)
+)
+SELECT COUNT(t.hour) AS users, t.hour FROM sp JOIN t ON sp.start_time = t.start_time
+GROUP BY t.hour ORDER BY t.hour NULLS LAST
+"""
+
+
+def _summary_sql(after: dict, changed_users: str) -> str:
+    """One row per star table from statements giving each table after a load."""
+    parts = []
+    for t in ("artists", "songs", "time", "users", "songplays"):
+        changed = changed_users if t == "users" else "0"
+        matched = "COUNT(song_id)" if t == "songplays" else "CAST(NULL AS BIGINT)"
+        parts.append(
+            f"SELECT '{t}' AS table_name, COUNT(*) AS rows, COUNT(*) - (SELECT COUNT(*) FROM stored_{t}) AS added, "
+            f"CAST({changed} AS BIGINT) AS changed, {matched} AS matched FROM {after[t]}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+BULK_LOAD_SQL = _summary_sql(
+    {
+        "artists": f"({LOAD_ARTISTS_SQL})",
+        "songs": f"({LOAD_SONGS_SQL})",
+        "time": f"({LOAD_TIME_SQL})",
+        "users": f"({LOAD_USERS_FIRST_SQL})",
+        "songplays": f"({LOAD_SONGPLAYS_BULK_SQL})",
+    },
+    "0",
+)
+
+_BULK_SONGPLAYS_STORED_CATALOG = f"""
+WITH {_CLEAN_EVENTS},
+best AS (
+  SELECT s.title, a.name, s.duration, min(struct_pack(s := s.song_id, a := s.artist_id)) AS b
+  FROM ({LOAD_SONGS_SQL}) s JOIN ({LOAD_ARTISTS_SQL}) a ON s.artist_id = a.artist_id
+  WHERE s.title IS NOT NULL AND a.name IS NOT NULL AND s.duration IS NOT NULL
+  GROUP BY s.title, a.name, s.duration
+), f AS (
+  SELECT *, row_number() OVER (PARTITION BY start_time, user_id ORDER BY file_path, line_no) AS r FROM clean_e
+)
+SELECT * FROM stored_songplays
+UNION ALL
+SELECT e.start_time, e.user_id, e.level, b.b.s, b.b.a, e.sessionId, e.location, e.userAgent, e.song, e.artist
+FROM f e LEFT JOIN best b ON e.song = b.title AND e.artist = b.name AND e.length = b.duration
+WHERE e.r = 1 AND NOT EXISTS (
+  SELECT 1 FROM stored_songplays s WHERE s.start_time = e.start_time AND s.user_id = e.user_id)
+"""
+
+BULK_LOAD_STORED_CATALOG_SQL = _summary_sql(
+    {
+        "artists": f"({LOAD_ARTISTS_SQL})",
+        "songs": f"({LOAD_SONGS_SQL})",
+        "time": f"({LOAD_TIME_SQL})",
+        "users": f"({LOAD_USERS_FIRST_SQL})",
+        "songplays": f"({_BULK_SONGPLAYS_STORED_CATALOG})",
+    },
+    "0",
+)
+
+_PLAYS_TIME = f"""(
+  WITH {_PLAYS}
+  SELECT start_time FROM stored_time
+  UNION ALL
+  SELECT DISTINCT start_time FROM good WHERE start_time NOT IN (SELECT start_time FROM stored_time)
+)"""
+
+PLAYS_LOAD_SQL = _summary_sql(
+    {
+        "artists": f"(WITH {_PLAYS_CATALOG} SELECT * FROM artists)",
+        "songs": f"(WITH {_PLAYS_CATALOG} SELECT * FROM songs)",
+        "time": _PLAYS_TIME,
+        "users": f"({LOAD_USERS_LATEST_LEVEL_SQL})",
+        "songplays": f"({LOAD_SONGPLAYS_PLAYS_SQL})",
+    },
+    f"(SELECT COUNT(*) FROM stored_users s JOIN ({LOAD_USERS_LATEST_LEVEL_SQL}) u "
+    "ON s.user_id = u.user_id WHERE s.level IS DISTINCT FROM u.level)",
+)
+
+COMPARE_PROFILES_SQL = f"""
+WITH b AS ({LOAD_SONGPLAYS_BULK_SQL}), p AS ({LOAD_SONGPLAYS_PLAYS_SQL})
+SELECT coalesce(b.start_time, p.start_time) AS start_time, coalesce(b.user_id, p.user_id) AS user_id,
+       b.start_time IS NOT NULL AS in_bulk, p.start_time IS NOT NULL AS in_plays,
+       b.song_id AS song_id_bulk, p.song_id AS song_id_plays
+FROM b FULL OUTER JOIN p ON b.start_time = p.start_time AND b.user_id = p.user_id
+WHERE b.start_time IS NULL OR p.start_time IS NULL
+   OR b.level IS DISTINCT FROM p.level OR b.song_id IS DISTINCT FROM p.song_id
+   OR b.artist_id IS DISTINCT FROM p.artist_id OR b.session_id IS DISTINCT FROM p.session_id
+   OR b.location IS DISTINCT FROM p.location OR b.user_agent IS DISTINCT FROM p.user_agent
+   OR b.song IS DISTINCT FROM p.song OR b.artist IS DISTINCT FROM p.artist
+"""

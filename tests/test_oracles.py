@@ -9,7 +9,7 @@ import pytest
 from helpers import duck, duck_rows, sort_key, spark_rows
 
 MODULES = ("playmart.jobs.records", "playmart.jobs.reports", "playmart.jobs.staging", "playmart.jobs.loads")
-ORDERED = {"activity_by_hour", "activity_by_day", "users_by_level", "sort_by_key", "unmatched_plays", "top_k"}
+ORDERED = {"activity_by_hour", "activity_by_day", "users_by_level", "sort_by_key", "unmatched_plays", "top_k", "load_then_hourly_report"}
 
 
 def _pairs():
