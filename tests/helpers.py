@@ -21,6 +21,9 @@ LOG_SCHEMA = StructType(
 )
 
 
+# Every name, title, place and id below is made up for the tests.
+
+
 def song(file_path, line_no=1, **fields):
     """A song record; unspecified fields take ordinary values."""
     row = {

@@ -93,6 +93,7 @@ def test_stop_at_empty_record(spark):
     assert sorted((r["file_path"], r["line_no"]) for r in kept.collect()) == [("a.json", 1), ("a.json", 2), ("b.json", 1)]
 
 
+# Made-up values for the test, including deliberately mis-decoded text.
 TRICKY = [
     "plain",
     "",

@@ -13,6 +13,7 @@ from playmart.streaming.incremental import hourly_plays, incremental_file_load,
 DAY = 86_400_000
 T0 = 1_702_900_000_000
 
+# Made-up catalog and log rows for the test.
 SONGS = [song("song_data/A/a.json"), song("song_data/B/b.json", song_id="SO2", artist_id="AR2", title="Two")]
 LOGS = [
     log("log_data/d1.json", 1, T0, level="free"),
