@@ -2,8 +2,9 @@
 
 Each step takes the current content of its target and a loadable batch
 (:mod:`playmart.plans.staging`) and returns the rows to add, or for the user
-upsert the whole new table. Nothing here writes; :mod:`playmart.plans.loads`
-runs the steps in order against a warehouse.
+upsert the whole new table. Nothing here writes to the warehouse
+(:func:`resolve_bounded` writes its small probe table to the shared
+checkpoint folder); :mod:`playmart.plans.loads` runs the steps in order.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from playmart.functions import calendar_columns
 from playmart.operators.filters import valid_user
 from playmart.operators.joins import best_match, join_song_catalog, new_times, resolve_song_ids
 from playmart.operators.keyed import first_per_key, insert_if_absent, upsert_columns
+from playmart.plans.warehouse import materialize
 from playmart.schema import ARRIVAL_ORDER
 
 ORDER = list(ARRIVAL_ORDER)
@@ -74,17 +76,46 @@ def stored_matches(songs_table: DataFrame, artists_table: DataFrame) -> DataFram
     return best_match(join_song_catalog(songs_table, artists_table))
 
 
-def new_songplays(songplays: DataFrame, events: DataFrame, matches: DataFrame) -> DataFrame:
-    """Fact rows for every ``(start_time, user_id)`` of the batch absent from
-    ``songplays``: the key's first event, with its song resolved. Stored rows
-    are never back-filled.
-
-    Deduplication runs before the anti join and the catalog match, so both
-    joins see one row per key."""
+def fresh_first_events(songplays: DataFrame, events: DataFrame) -> DataFrame:
+    """The first event of every ``(start_time, user_id)`` of the batch absent
+    from ``songplays``. Deduplication runs before the anti join, so the join
+    sees one row per key, and both share one shuffle on the key."""
     firsts = first_events(events.where(F.col("start_time").isNotNull() & F.col("user_id").isNotNull()))
-    fresh = firsts.join(songplays.select("start_time", "user_id"), ["start_time", "user_id"], "left_anti")
-    resolved = resolve_song_ids(fresh, matches)
+    return firsts.join(songplays.select("start_time", "user_id"), ["start_time", "user_id"], "left_anti")
+
+
+def songplay_rows(resolved: DataFrame) -> DataFrame:
+    """Resolved events in the fact's column order."""
     return resolved.select(
         "start_time", "user_id", "level", "song_id", "artist_id",
         "session_id", "location", "user_agent", "song", "artist",
     )
+
+
+def new_songplays(songplays: DataFrame, events: DataFrame, matches: DataFrame) -> DataFrame:
+    """Fact rows for every ``(start_time, user_id)`` of the batch absent from
+    ``songplays``: the key's first event, with its song resolved. Stored rows
+    are never back-filled."""
+    return songplay_rows(resolve_song_ids(fresh_first_events(songplays, events), matches))
+
+
+MAX_BROADCAST_PROBES = 1_000_000
+"""Resolved probes (about 150 bytes each) broadcast back to the plays up to
+this many rows; beyond it they are joined by shuffle."""
+
+
+def resolve_bounded(events: DataFrame, matches: DataFrame, limit: int = MAX_BROADCAST_PROBES) -> DataFrame:
+    """:func:`resolve_song_ids` that keeps a very popular song from landing in
+    one task: the batch's distinct ``(song, artist, length)`` probes are
+    resolved (one row per probe, so no key repeats), written out and counted,
+    and broadcast back to the events when there are at most ``limit`` of them.
+    Above the limit the probes are joined back by shuffle, where adaptive
+    execution splits skewed partitions."""
+    keys = ["song", "artist", "length"]
+    probes = events.select(*keys).distinct()
+    resolved = materialize(resolve_song_ids(probes, matches), "resolved-probes")
+    if resolved.count() <= limit:
+        resolved = F.broadcast(resolved)
+    on = [events[k].eqNullSafe(resolved[k]) for k in keys]
+    joined = events.join(resolved, on, "left")
+    return joined.select(*[events[c] for c in events.columns], resolved["song_id"], resolved["artist_id"])
