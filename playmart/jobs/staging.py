@@ -11,6 +11,7 @@ from playmart.functions import epoch_ms_to_utc, is_int32_text, longer_than, nan_
 from playmart.operators import checks, filters, joins
 from playmart.operators.keyed import first_per_key
 from playmart.plans import staging
+from playmart.plans.star import resolve_bounded
 from playmart.plans.reports import unmatched_plays as most_unmatched
 from playmart.schema import ARRIVAL_ORDER, ORIGIN_FIELDS
 from playmart.sources.tables import log_records, read_table, song_records
@@ -235,7 +236,8 @@ def project_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
         "artist",
         "length",
     )
-    resolved = joins.resolve_song_ids(plays, joins.best_match(_stored_catalog(spark, tables_dir)))
+    # distinct probes are resolved, then broadcast back when their count allows
+    resolved = resolve_bounded(plays, joins.best_match(_stored_catalog(spark, tables_dir)))
     return resolved.select(
         "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"
     )

@@ -21,18 +21,34 @@ def top_songs(songplays: DataFrame, k: int = 15) -> DataFrame:
     return top_k(counts, "users", ["song", "artist"], k).select("artist", "song", "users")
 
 
+def _rows_per_calendar_value(songplays: DataFrame, time: DataFrame, part: str) -> DataFrame:
+    """Fact rows per value of one calendar column, from the fact joined to the
+    calendar on start_time; rows whose value is NULL count 0.
+
+    Fact rows are first counted per start_time (a partial aggregate), so a
+    start_time holding many rows joins as one row; the count's shuffle on
+    start_time also serves the join."""
+    per_time = songplays.groupBy("start_time").agg(F.count(F.lit(1)).alias("_n"))
+    joined = join_plays_time(per_time, time.select("start_time", part))
+    counted = F.sum(F.when(F.col(part).isNotNull(), F.col("_n")).otherwise(F.lit(0)))
+    return (
+        joined.groupBy(part)
+        .agg(counted.cast("bigint").alias("users"))
+        .orderBy(*key_order([part]))
+        .select("users", part)
+    )
+
+
 def activity_by_hour(songplays: DataFrame, time: DataFrame) -> DataFrame:
     """Fact rows per hour of day, from the fact joined to the calendar;
     ordered by hour, NULL last: users, hour."""
-    joined = join_plays_time(songplays.select("start_time"), time.select("start_time", "hour"))
-    return grouped_count(joined, ["hour"], "hour", "users").orderBy(*key_order(["hour"])).select("users", "hour")
+    return _rows_per_calendar_value(songplays, time, "hour")
 
 
 def activity_by_day(songplays: DataFrame, time: DataFrame) -> DataFrame:
     """Fact rows per day of month (months pooled), from the fact joined to the
     calendar; ordered by day, NULL last: users, day."""
-    joined = join_plays_time(songplays.select("start_time"), time.select("start_time", "day"))
-    return grouped_count(joined, ["day"], "day", "users").orderBy(*key_order(["day"])).select("users", "day")
+    return _rows_per_calendar_value(songplays, time, "day")
 
 
 def top_locations(songplays: DataFrame, k: int = 20) -> DataFrame:
