@@ -55,5 +55,15 @@ def test_estimates_stay_within_their_bounds(spark, data_root):
     approx = {r["level"]: r["users"] for r in report_jobs.approx_users_by_level(spark, folder).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.02 * exact[k] for k in exact)
-    listeners = report_jobs.approx_listeners_by_day(spark, folder).collect()
-    assert len(listeners) > 0 and all(r["listeners"] > 0 for r in listeners)
+    logs = read_table(spark, folder, "log_records")
+    plays = logs.where("page = 'NextSong' AND ts IS NOT NULL AND userId IS NOT NULL AND userId <> ''")
+    exact_days = {
+        r["day"]: r["n"]
+        # UTC day by integer arithmetic, independent of the session zone
+        for r in plays.groupBy(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts") / 86_400_000).cast("int")).alias("day"))
+        .agg(F.countDistinct("userId").alias("n"))
+        .collect()
+    }
+    listeners = {r["day"]: r["listeners"] for r in report_jobs.approx_listeners_by_day(spark, folder).collect()}
+    assert listeners.keys() == exact_days.keys()
+    assert all(abs(listeners[d] - exact_days[d]) <= 0.03 * exact_days[d] for d in exact_days)
