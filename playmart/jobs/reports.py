@@ -124,3 +124,16 @@ def approx_listeners_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     days = plays.select(F.to_date(epoch_ms_to_utc("ts")).alias("day"), "userId")
     return approx_distinct(days, ["day"], "userId", "listeners", rel_error=0.03)
+
+
+def sessions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays, distinct songs and first and last start per user session of the
+    stored fact."""
+    return reports.sessions_per_user(_fact(spark, tables_dir))
+
+
+SESSIONS_PER_USER_SQL = """
+SELECT user_id, session_id, COUNT(song) AS plays, COUNT(DISTINCT song) AS songs,
+       MIN(start_time) AS first_start, MAX(start_time) AS last_start
+FROM stored_songplays GROUP BY user_id, session_id
+"""

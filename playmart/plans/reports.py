@@ -100,3 +100,17 @@ def unmatched_plays(plays: DataFrame, catalog: DataFrame, k: int = 20) -> DataFr
     on = [counts["song"] == triples["title"], counts["artist"] == triples["name"], counts["length"] == triples["duration"]]
     missing = counts.join(triples, on, "left_anti")
     return top_k(missing, "plays", ["song", "artist", "length"], k)
+
+
+def sessions_per_user(songplays: DataFrame) -> DataFrame:
+    """Per ``(user_id, session_id)`` of the fact: plays (rows with a song),
+    songs (distinct song titles), and the session's first and last start
+    time. The distinct count is planned as a partial aggregate on
+    ``(user_id, session_id, song)`` first, so a very long session is spread
+    over its songs before it is counted."""
+    return songplays.groupBy("user_id", "session_id").agg(
+        F.count("song").alias("plays"),
+        F.countDistinct("song").alias("songs"),
+        F.min("start_time").alias("first_start"),
+        F.max("start_time").alias("last_start"),
+    )
