@@ -104,18 +104,34 @@ MAX_BROADCAST_PROBES = 1_000_000
 this many rows; beyond it they are joined by shuffle."""
 
 
-def resolve_bounded(events: DataFrame, matches: DataFrame, limit: int = MAX_BROADCAST_PROBES) -> DataFrame:
+def resolve_bounded(
+    events: DataFrame,
+    matches: DataFrame,
+    limit: int = MAX_BROADCAST_PROBES,
+    known_rows: int | None = None,
+) -> DataFrame:
     """:func:`resolve_song_ids` that keeps a very popular song from landing in
     one task: the batch's distinct ``(song, artist, length)`` probes are
-    resolved (one row per probe, so no key repeats), written out and counted,
-    and broadcast back to the events when there are at most ``limit`` of them.
-    Above the limit the probes are joined back by shuffle, where adaptive
-    execution splits skewed partitions."""
+    resolved (one row per probe, so no key repeats) and broadcast back to the
+    events when there are at most ``limit`` of them. Above the limit the
+    probes are joined back by shuffle, where adaptive execution splits skewed
+    partitions.
+
+    ``known_rows``, the events' row count when the caller has it, bounds the
+    probe count; within the limit the probes are broadcast straight away.
+    Otherwise they are written out and counted first."""
     keys = ["song", "artist", "length"]
     probes = events.select(*keys).distinct()
-    resolved = materialize(resolve_song_ids(probes, matches), "resolved-probes")
-    if resolved.count() <= limit:
+    # the probe columns are renamed, as the probes come from ``events`` itself
+    resolved = resolve_song_ids(probes, matches).select(
+        *[F.col(k).alias(f"_probe_{k}") for k in keys], "song_id", "artist_id"
+    )
+    if known_rows is not None and known_rows <= limit:
         resolved = F.broadcast(resolved)
-    on = [events[k].eqNullSafe(resolved[k]) for k in keys]
+    else:
+        resolved = materialize(resolved, "resolved-probes")
+        if resolved.count() <= limit:
+            resolved = F.broadcast(resolved)
+    on = [events[k].eqNullSafe(resolved[f"_probe_{k}"]) for k in keys]
     joined = events.join(resolved, on, "left")
     return joined.select(*[events[c] for c in events.columns], resolved["song_id"], resolved["artist_id"])

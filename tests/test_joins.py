@@ -35,6 +35,8 @@ def test_broadcast_and_shuffle_paths_agree(spark):
     lazy = {r["k"]: (r["song_id"], r["artist_id"]) for r in resolve_song_ids(ev, matches).collect()}
     small = resolve_bounded(ev, matches)
     large = resolve_bounded(ev, matches, limit=0)
+    counted = resolve_bounded(ev, matches, known_rows=ev.count())
+    assert {r["k"]: (r["song_id"], r["artist_id"]) for r in counted.collect()} == lazy
     assert {r["k"]: (r["song_id"], r["artist_id"]) for r in small.collect()} == lazy
     assert {r["k"]: (r["song_id"], r["artist_id"]) for r in large.collect()} == lazy
     assert lazy[0] == ("SO3", "AR1") and lazy[1000] == ("SO5", "AR5")
