@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import calendar_columns
 from playmart.operators.filters import valid_user
+from playmart.operators.joins import MATCH_KEYS as MATCH_COLUMNS
 from playmart.operators.joins import best_match, join_song_catalog, new_times, resolve_song_ids
 from playmart.operators.keyed import first_per_key, insert_if_absent, upsert_columns
 from playmart.plans.warehouse import materialize
@@ -111,27 +112,28 @@ def resolve_bounded(
     known_rows: int | None = None,
 ) -> DataFrame:
     """:func:`resolve_song_ids` that keeps a very popular song from landing in
-    one task: the batch's distinct ``(song, artist, length)`` probes are
-    resolved (one row per probe, so no key repeats) and broadcast back to the
-    events when there are at most ``limit`` of them. Above the limit the
-    probes are joined back by shuffle, where adaptive execution splits skewed
-    partitions.
-
-    ``known_rows``, the events' row count when the caller has it, bounds the
-    probe count; within the limit the probes are broadcast straight away.
-    Otherwise they are written out and counted first."""
+    one task and never shuffles the catalog for a small batch.
+
+    The batch's distinct ``(song, artist, length)`` probes number at most
+    ``known_rows`` (the events' row count, when the caller has it) or are
+    written out and counted. Within ``limit`` they are broadcast into the
+    catalog scan, and the hits (at most one per probe) are broadcast back to
+    the events. Above the limit the probes are resolved and joined back by
+    shuffle, where adaptive execution splits skewed partitions."""
     keys = ["song", "artist", "length"]
-    probes = events.select(*keys).distinct()
     # the probe columns are renamed, as the probes come from ``events`` itself
-    resolved = resolve_song_ids(probes, matches).select(
-        *[F.col(k).alias(f"_probe_{k}") for k in keys], "song_id", "artist_id"
-    )
-    if known_rows is not None and known_rows <= limit:
-        resolved = F.broadcast(resolved)
+    probes = events.select(*[F.col(k).alias(f"_probe_{k}") for k in keys]).distinct()
+    small = known_rows is not None and known_rows <= limit
+    if not small:
+        probes = materialize(probes, "probes")
+        small = probes.count() <= limit
+    m = matches.select(*MATCH_COLUMNS, "song_id", "artist_id")
+    on = [m[c] == probes[f"_probe_{k}"] for c, k in zip(MATCH_COLUMNS, keys)]
+    if small:
+        hits = m.join(F.broadcast(probes), on, "inner").select(*[probes[f"_probe_{k}"] for k in keys], "song_id", "artist_id")
+        resolved = F.broadcast(hits)
     else:
-        resolved = materialize(resolved, "resolved-probes")
-        if resolved.count() <= limit:
-            resolved = F.broadcast(resolved)
-    on = [events[k].eqNullSafe(resolved[f"_probe_{k}"]) for k in keys]
-    joined = events.join(resolved, on, "left")
+        resolved = probes.join(m, on, "left").select(*[probes[f"_probe_{k}"] for k in keys], "song_id", "artist_id")
+    back = [events[k].eqNullSafe(resolved[f"_probe_{k}"]) for k in keys]
+    joined = events.join(resolved, back, "left")
     return joined.select(*[events[c] for c in events.columns], resolved["song_id"], resolved["artist_id"])
