@@ -15,6 +15,7 @@ from playmart.functions import (
     weekday_sunday0,
 )
 from playmart.operators import aggregates, filters, projections
+from playmart.plans.reports import level_upgrades_by_day as changes_by_day
 from playmart.schema import ARRIVAL_ORDER, ORIGIN_FIELDS
 from playmart.sources.tables import INPUT_TABLES, log_records, read_table, song_records
 from playmart.jobs.sql_parts import NON_EMPTY, USER_ID
@@ -404,3 +405,28 @@ SELECT file_path, COUNT(*) AS lines, CAST(SUM(play) AS BIGINT) AS plays FROM (
   SELECT DISTINCT file_path, line_no, CASE WHEN page = 'NextSong' THEN 1 ELSE 0 END AS play FROM log_records
 ) GROUP BY file_path
 """
+
+
+def level_upgrades_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, users moving from free to paid or back between two
+    consecutive plays in the raw log."""
+    plays = filters.filter_next_song(log_records(spark, tables_dir)).select(
+        "file_path", "line_no", to_int32("userId").alias("user_id"), "level", epoch_ms_to_utc("ts").alias("start_time")
+    )
+    return changes_by_day(plays)
+
+
+LEVEL_UPGRADES_BY_DAY_SQL = f"""
+WITH p AS (
+  SELECT CAST({USER_ID} AS BIGINT) AS user_id, level, epoch_ms(ts) AS start_time, file_path, line_no
+  FROM log_records WHERE page = 'NextSong' AND ts IS NOT NULL AND level IS NOT NULL
+), q AS (
+  SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY start_time, file_path, line_no) AS prev
+  FROM p WHERE user_id IS NOT NULL
+)
+SELECT CAST(start_time AS DATE) AS day,
+       COUNT(DISTINCT CASE WHEN prev = 'free' AND level = 'paid' THEN user_id END) AS upgrades,
+       COUNT(DISTINCT CASE WHEN prev = 'paid' AND level = 'free' THEN user_id END) AS downgrades
+FROM q WHERE prev IS NOT NULL AND prev <> level
+GROUP BY 1
+"""

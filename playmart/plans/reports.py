@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.aggregates import approx_distinct, grouped_count, key_order, sort_with_position, top_k
 from playmart.operators.joins import join_plays_time
+from playmart.operators.sequences import consecutive_pairs
 
 
 def top_songs(songplays: DataFrame, k: int = 15) -> DataFrame:
@@ -114,3 +115,23 @@ def sessions_per_user(songplays: DataFrame) -> DataFrame:
         F.min("start_time").alias("first_start"),
         F.max("start_time").alias("last_start"),
     )
+
+
+def level_upgrades_by_day(plays: DataFrame) -> DataFrame:
+    """Per UTC day, users whose level changes between two consecutive plays
+    (in time order, then arrival order) with the later play on that day:
+    upgrades (free to paid) and downgrades (paid to free). Plays without a
+    level are left out. ``plays`` has user_id, level, start_time, file_path
+    and line_no. Consecutive plays are paired without gathering a user's
+    plays into one task (:func:`consecutive_pairs`)."""
+    rows = plays.where(
+        F.col("user_id").isNotNull() & F.col("level").isNotNull() & F.col("start_time").isNotNull()
+    )
+    pairs = consecutive_pairs(rows, "user_id", ["start_time", "file_path", "line_no"], "level")
+    changes = pairs.where(F.col("_prev") != F.col("level"))
+    up = (F.col("_prev") == F.lit("free")) & (F.col("level") == F.lit("paid"))
+    down = (F.col("_prev") == F.lit("paid")) & (F.col("level") == F.lit("free"))
+    return changes.groupBy(F.to_date("start_time").alias("day")).agg(
+        F.countDistinct(F.when(up, F.col("user_id"))).alias("upgrades"),
+        F.countDistinct(F.when(down, F.col("user_id"))).alias("downgrades"),
+    )
