@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.staging import event_batch, staged_events
-from playmart.plans.warehouse import new_location
+from playmart.sources.scratch import new_location
 from playmart.sources.delimited import delimited_lines, write_delimited as write_text
 from playmart.sources.tables import log_records
 

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.staging import event_batch, staged_events
-from playmart.plans.warehouse import Warehouse, fresh_warehouse, new_location
+from playmart.plans.warehouse import Warehouse, fresh_warehouse
+from playmart.sources.scratch import new_location
 from playmart.schema import DROP_ORDER, STAR_TABLES
 from playmart.sources.tables import stored_tables
 

@@ -17,7 +17,7 @@ from playmart.operators.filters import valid_user
 from playmart.operators.joins import MATCH_KEYS as MATCH_COLUMNS
 from playmart.operators.joins import best_match, join_song_catalog, new_times, resolve_song_ids
 from playmart.operators.keyed import first_per_key, insert_if_absent, upsert_columns
-from playmart.plans.warehouse import materialize
+from playmart.sources.scratch import materialize
 from playmart.schema import ARRIVAL_ORDER
 
 ORDER = list(ARRIVAL_ORDER)

@@ -25,41 +25,11 @@ from pyspark.sql import functions as F
 
 from playmart.operators.checks import check_foreign_key, check_unique
 from playmart.schema import DROP_ORDER, PARTITION_COLUMN, STAR_TABLES, TABLES, TableSpec
+from playmart.sources.scratch import new_location
 
 _NEXT = "__next"  # suffix of the side table used by replace()
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    Intermediate tables and checkpoints go there, never to a machine-local
-    folder. The folder must be configured on the session."""
-    path = None
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:  # sessions without a SparkContext (Spark Connect)
-        path = None
-    path = path or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
-    return path.rstrip("/")
-
-
-def new_location(spark: SparkSession, prefix: str) -> str:
-    """A fresh, unused folder name under the shared checkpoint folder."""
-    return f"{scratch_root(spark)}/{prefix}-{uuid.uuid4().hex}"
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as parquet to a fresh folder under the shared
-    checkpoint folder and return it read back. Later steps read the written
-    rows (columnar, pruned) instead of recomputing them, and the lineage is
-    cut, so a lost executor costs a re-read, not a recomputation."""
-    path = new_location(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 class Warehouse:
     """The star tables of one catalog database."""
 

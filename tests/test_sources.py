@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import LOG_SCHEMA, log, logs_df
 from playmart.operators.filters import stop_at_empty_record
-from playmart.plans.warehouse import new_location
+from playmart.sources.scratch import new_location
 from playmart.schema import LOG_FIELDS, SONG_FIELDS, STAGING_EVENTS
 from playmart.sources.delimited import delimited_lines, read_delimited, write_delimited
 from playmart.sources.json import read_json_inferred, read_json_lines, read_log_lines, read_song_tree

@@ -7,7 +7,8 @@ from playmart.jobs import warehouse as warehouse_jobs
 from playmart.jobs.loads import seeded_warehouse
 from playmart.jobs.warehouse import replace_staging
 from playmart.plans.loads import load_batch
-from playmart.plans.warehouse import Warehouse, check_warehouse, fresh_warehouse, new_location
+from playmart.plans.warehouse import Warehouse, check_warehouse, fresh_warehouse
+from playmart.sources.scratch import new_location
 from playmart.sources.tables import log_records, song_records
 from playmart.schema import DROP_ORDER, TABLES
 
