@@ -19,14 +19,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.text import ascii_lower, fold, row_key
+from playmart.llm.text import ascii_lower, fold
 from playmart.llm.vocabulary import read_ranks
 from playmart.sources.scratch import materialize
 
 SPACE = r"[\x20\x09-\x0D]+"
 LONGEST = 8  # bytes of a piece; longer words are covered by their own edge
 DISCOUNT = 0.5
-COMMON = 1e-5  # share of all tokens that makes a word common: at most 1 / COMMON words are
+COMMON = 2e-6  # share of all tokens that makes a word common: at most 1 / COMMON words are
 WHOLE, START, MIDDLE, END = range(4)  # where in a word a piece stands
 _WORDS = 5_000  # words scored at a time
 
@@ -216,15 +216,17 @@ def score_documents(
             rows.append((len(spoken), *values[found].sum(axis=0), [w for w, i in zip(spoken, at) if i < 0]))
         return pd.DataFrame(rows, columns=["n_words", "known", "base", "score", "rest"])
 
+    # row numbers are fixed once the rows are written
     read = materialize(
-        docs.select(key.alias("id"), row_key(key, content).alias("key"), look_up(content.cast("binary")).alias("found"))
-        .select("id", "key", "found.*"),
+        docs.select(key.alias("id"), F.monotonically_increasing_id().alias("row"), look_up(content.cast("binary")).alias("found"))
+        .select("id", "row", "found.*"),
         "documents-by-word",
     )
+    # a 64-bit hash stands for the word, which halves what is shuffled
     rare = (
-        read.dropDuplicates(["id", "key"]).select("id", "key", F.explode("rest").alias("word"))
-        .join(scored.drop("uses"), "word")
-        .groupBy(F.col("id").alias("_id"), F.col("key").alias("_key"))
+        read.select("row", F.explode("rest").alias("word")).select("row", F.xxhash64("word").alias("hash"))
+        .join(scored.select(F.xxhash64("word").alias("hash"), "known", "base", "score"), "hash")
+        .groupBy("row")
         .agg(*[F.sum(x).alias(f"rare_{x}") for x in ("known", "base", "score")])
     )
     end = {
@@ -232,7 +234,7 @@ def score_documents(
     }
     total = lambda x: F.col(x) + F.coalesce(f"rare_{x}", F.lit(0)) + end[x]
     return (
-        read.drop("rest").join(rare, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
+        read.drop("rest").join(rare, "row", "left")
         .select(
             F.col("id").alias(doc_id),
             (fold(F.col("id")) == held_out_fold).alias("held_out"),
