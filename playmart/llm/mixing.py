@@ -11,7 +11,7 @@ from playmart.llm.text import row_key
 from playmart.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-RANK_BUCKETS = 1 << 14
+RANK_BUCKETS = 1 << 11
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
