@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"  # optional sign, then ASCII decimal digits
+_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"  # optional sign, then ASCII decimal digits
 
 
 def to_int32(c: Column | str) -> Column:

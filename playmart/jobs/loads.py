@@ -87,75 +87,68 @@ def compare_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ single steps
 
 
-def _bulk_songs(spark, tables_dir):
-    return loadable_songs(song_batch(song_records(spark, tables_dir), "bulk"))
+def _songs(spark, tables_dir, profile):
+    return loadable_songs(song_batch(song_records(spark, tables_dir), profile))
 
 
-def _bulk_events(spark, tables_dir):
-    return loadable_events(event_batch(log_records(spark, tables_dir), "bulk"))
-
-
-def _plays_songs(spark, tables_dir):
-    return loadable_songs(song_batch(song_records(spark, tables_dir), "plays"))
-
-
-def _plays_events(spark, tables_dir):
-    return loadable_events(event_batch(log_records(spark, tables_dir), "plays"))
+def _events(spark, tables_dir, profile):
+    return loadable_events(event_batch(log_records(spark, tables_dir), profile))
 
 
 def _stored(spark, tables_dir, name):
     return read_table(spark, tables_dir, f"stored_{name}")
 
 
-def load_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_artists(spark: SparkSession, tables_dir: str, profile: str = "bulk") -> DataFrame:
     """The artist dimension after adding the batch's new artists."""
     stored = _stored(spark, tables_dir, "artists")
-    return stored.unionByName(star.new_artists(stored, _bulk_songs(spark, tables_dir)))
+    return stored.unionByName(star.new_artists(stored, _songs(spark, tables_dir, profile)))
 
 
-def load_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_songs(spark: SparkSession, tables_dir: str, profile: str = "bulk") -> DataFrame:
     """The song dimension after adding the batch's new songs."""
     stored = _stored(spark, tables_dir, "songs")
-    return stored.unionByName(star.new_songs(stored, _bulk_songs(spark, tables_dir)))
+    return stored.unionByName(star.new_songs(stored, _songs(spark, tables_dir, profile)))
 
 
-def load_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The calendar after adding the batch's new event times (Sunday = 0)."""
+def load_time(spark: SparkSession, tables_dir: str, profile: str = "bulk") -> DataFrame:
+    """The calendar after adding the batch's new event times; weekdays
+    count from Sunday (``bulk``) or Monday (``plays``)."""
     stored = _stored(spark, tables_dir, "time")
-    return stored.unionByName(star.new_time_rows(stored, _bulk_events(spark, tables_dir), "sunday0"))
+    return stored.unionByName(star.new_time_rows(stored, _events(spark, tables_dir, profile), "sunday0" if profile == "bulk" else "monday0"))
 
 
 def load_users_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user dimension after adding new users frozen at their first event."""
     stored = _stored(spark, tables_dir, "users")
-    return stored.unionByName(star.new_users_first(stored, _bulk_events(spark, tables_dir)))
+    return stored.unionByName(star.new_users_first(stored, _events(spark, tables_dir, "bulk")))
 
 
 def load_songplays_bulk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact after appending the batch's first event per new key, ids
     resolved against the batch's songs."""
     stored = _stored(spark, tables_dir, "songplays")
-    matches = star.batch_matches(_bulk_songs(spark, tables_dir))
-    return stored.unionByName(star.new_songplays(stored, _bulk_events(spark, tables_dir), matches))
+    matches = star.batch_matches(_songs(spark, tables_dir, "bulk"))
+    return stored.unionByName(star.new_songplays(stored, _events(spark, tables_dir, "bulk"), matches))
 
 
 def load_users_latest_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user dimension after the play-driven upsert of ``level``."""
     stored = _stored(spark, tables_dir, "users")
-    return star.users_latest_level(stored, _plays_events(spark, tables_dir)).drop("_change")
+    return star.users_latest_level(stored, _events(spark, tables_dir, "plays")).drop("_change")
 
 
 def load_songplays_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact after appending the first play per new key, ids resolved
     against the catalog after the batch's songs and artists are added."""
-    songs_in = _plays_songs(spark, tables_dir)
+    songs_in = _songs(spark, tables_dir, "plays")
     artists = _stored(spark, tables_dir, "artists")
     songs = _stored(spark, tables_dir, "songs")
     artists_after = artists.unionByName(star.new_artists(artists, songs_in))
     songs_after = songs.unionByName(star.new_songs(songs, songs_in))
     matches = star.stored_matches(songs_after, artists_after)
     stored = _stored(spark, tables_dir, "songplays")
-    return stored.unionByName(star.new_songplays(stored, _plays_events(spark, tables_dir), matches))
+    return stored.unionByName(star.new_songplays(stored, _events(spark, tables_dir, "plays"), matches))
 
 
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:

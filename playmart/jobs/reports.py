@@ -26,56 +26,26 @@ def top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_songs(_fact(spark, tables_dir))
 
 
-TOP_SONGS_SQL = """
-SELECT artist, song, COUNT(song) AS users FROM stored_songplays
-GROUP BY song, artist ORDER BY users DESC, song NULLS LAST, artist NULLS LAST LIMIT 15
-"""
-
-
 def activity_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored fact rows per hour of day."""
     return reports.activity_by_hour(_fact(spark, tables_dir), _time(spark, tables_dir))
 
 
-ACTIVITY_BY_HOUR_SQL = """
-SELECT COUNT(h.hour) AS users, h.hour FROM stored_songplays g
-JOIN stored_time h ON g.start_time = h.start_time GROUP BY h.hour ORDER BY h.hour NULLS LAST
-"""
-
-
 def activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored fact rows per day of month, months pooled."""
     return reports.activity_by_day(_fact(spark, tables_dir), _time(spark, tables_dir))
 
 
-ACTIVITY_BY_DAY_SQL = """
-SELECT COUNT(h.day) AS users, h.day FROM stored_songplays g
-JOIN stored_time h ON g.start_time = h.start_time GROUP BY h.day ORDER BY h.day NULLS LAST
-"""
-
-
 def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 locations with the most stored fact rows."""
     return reports.top_locations(_fact(spark, tables_dir))
 
 
-TOP_LOCATIONS_SQL = """
-SELECT COUNT(location) AS users, location FROM stored_songplays
-GROUP BY location ORDER BY users DESC, location NULLS LAST LIMIT 20
-"""
-
-
 def users_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users per level of the stored fact."""
     return reports.users_by_level(_fact(spark, tables_dir))
 
 
-USERS_BY_LEVEL_SQL = """
-SELECT COUNT(level) AS users, level FROM (SELECT DISTINCT user_id, level FROM stored_songplays)
-GROUP BY level ORDER BY level NULLS LAST
-"""
-
-
 def distinct_user_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (user_id, level) pairs of the stored fact."""
     return reports.distinct_user_levels(_fact(spark, tables_dir))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.sources.scratch import materialize
+
 
 def count_rows(df: DataFrame) -> DataFrame:
     """``COUNT(*)``: one row, ``rows``."""
@@ -46,12 +48,15 @@ def sort_with_position(df: DataFrame, order: Sequence[Column], name: str = "pos"
     A global ``row_number()`` window would pull every row into one task.
     Instead the sort range-partitions the rows; each row's position is its
     partition's offset (a running total over one small row per partition)
-    plus its place within the partition.
+    plus its place within the partition. The sorted rows are written once with
+    their partition and row number, because two runs of the same sort may cut
+    their ranges differently.
     """
-    sorted_df = (
+    sorted_df = materialize(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "sorted-rows",
     )
     sizes = sorted_df.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")

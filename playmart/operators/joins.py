@@ -49,12 +49,23 @@ def _on(left: DataFrame, right: DataFrame):
     return [left[p] == right[m] for p, m in zip(PROBE_KEYS, MATCH_KEYS)]
 
 
+def _left_join_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Left join on the triple. Events without a whole triple, such as page
+    views, can match nothing; they stay out of the join, where they would all
+    meet in one task."""
+    named = events["song"].isNotNull() & events["artist"].isNotNull() & events["length"].isNotNull()
+    plays, others = events.where(named), events.where(~named)
+    joined = plays.join(songs, on=_on(plays, songs), how="left").select(
+        *[plays[c] for c in plays.columns], songs["song_id"], songs["artist_id"]
+    )
+    ids = [F.lit(None).cast(songs.schema[c].dataType).alias(c) for c in ("song_id", "artist_id")]
+    return joined.unionAll(others.select("*", *ids))
+
+
 def resolve_song_ids(events: DataFrame, matches: DataFrame) -> DataFrame:
     """``events`` plus ``song_id`` and ``artist_id`` from :func:`best_match`
     output, NULL where nothing matches. Row count is unchanged."""
-    m = matches.select(*MATCH_KEYS, "song_id", "artist_id")
-    joined = events.join(m, on=_on(events, m), how="left")
-    return joined.select(*[events[c] for c in events.columns], m["song_id"], m["artist_id"])
+    return _left_join_songs(events, matches.select(*MATCH_KEYS, "song_id", "artist_id"))
 
 
 def lookup_song(probes: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -69,16 +80,9 @@ def join_events_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
     catalog: an event matching two rows appears twice, and an event without a
     match appears once with NULL ids. ``songs`` has title, name, duration,
     song_id and artist_id."""
-    s = songs.select(*MATCH_KEYS, "song_id", "artist_id")
-    joined = events.join(s, on=_on(events, s), how="left")
-    return joined.select(
-        events["start_time"],
-        events["user_id"],
-        events["song"],
-        events["artist"],
-        events["length"],
-        s["song_id"],
-        s["artist_id"],
+    return _left_join_songs(
+        events.select("start_time", "user_id", "song", "artist", "length"),
+        songs.select(*MATCH_KEYS, "song_id", "artist_id"),
     )
 
 

@@ -100,33 +100,36 @@ def new_songplays(songplays: DataFrame, events: DataFrame, matches: DataFrame) -
     return songplay_rows(resolve_song_ids(fresh_first_events(songplays, events), matches))
 
 
-MAX_BROADCAST_PROBES = 1_000_000
-"""Resolved probes (about 150 bytes each) broadcast back to the plays up to
-this many rows; beyond it they are joined by shuffle."""
+MAX_BROADCAST_BYTES = 100_000_000
+"""Probes are broadcast up to this measured size; beyond it they are joined by shuffle."""
 
 
-def resolve_bounded(
-    events: DataFrame,
-    matches: DataFrame,
-    limit: int = MAX_BROADCAST_PROBES,
-    known_rows: int | None = None,
-) -> DataFrame:
+def probe_bytes(events: DataFrame) -> int:
+    """About how much memory the songs named by ``events`` take, repeats included."""
+    text = F.coalesce(F.octet_length("song"), F.lit(0)) + F.coalesce(F.octet_length("artist"), F.lit(0))
+    return events.agg(F.sum(text + 100)).first()[0] or 0
+
+
+def resolve_bounded(events: DataFrame, matches: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """:func:`resolve_song_ids` that keeps a very popular song from landing in
     one task and never shuffles the catalog for a small batch.
 
-    The batch's distinct ``(song, artist, length)`` probes number at most
-    ``known_rows`` (the events' row count, when the caller has it) or are
-    written out and counted. Within ``limit`` they are broadcast into the
-    catalog scan, and the hits (at most one per probe) are broadcast back to
-    the events. Above the limit the probes are resolved and joined back by
-    shuffle, where adaptive execution splits skewed partitions."""
+    The distinct ``(song, artist, length)`` probes take at most the bytes of
+    the events' own, or are written out and measured. Within ``limit`` they
+    are broadcast into the catalog scan, and the hits (at most one per probe)
+    are broadcast back to the events. Above the limit the probes are resolved
+    and joined back by shuffle, where adaptive execution splits skewed
+    partitions. Events that name no song stay out of the joins."""
+    named = F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull()
+    others = events.where(~named)
+    events = events.where(named)
     keys = ["song", "artist", "length"]
     # the probe columns are renamed, as the probes come from ``events`` itself
     probes = events.select(*[F.col(k).alias(f"_probe_{k}") for k in keys]).distinct()
-    small = known_rows is not None and known_rows <= limit
+    small = probe_bytes(events) <= limit
     if not small:
         probes = materialize(probes, "probes")
-        small = probes.count() <= limit
+        small = probe_bytes(probes.select(*[F.col(f"_probe_{k}").alias(k) for k in keys])) <= limit
     m = matches.select(*MATCH_COLUMNS, "song_id", "artist_id")
     on = [m[c] == probes[f"_probe_{k}"] for c, k in zip(MATCH_COLUMNS, keys)]
     if small:
@@ -134,6 +137,9 @@ def resolve_bounded(
         resolved = F.broadcast(hits)
     else:
         resolved = probes.join(m, on, "left").select(*[probes[f"_probe_{k}"] for k in keys], "song_id", "artist_id")
-    back = [events[k].eqNullSafe(resolved[f"_probe_{k}"]) for k in keys]
-    joined = events.join(resolved, back, "left")
-    return joined.select(*[events[c] for c in events.columns], resolved["song_id"], resolved["artist_id"])
+    back = [events[k] == resolved[f"_probe_{k}"] for k in keys]
+    joined = events.join(resolved, back, "left").select(
+        *[events[c] for c in events.columns], resolved["song_id"], resolved["artist_id"]
+    )
+    ids = [F.lit(None).cast(m.schema[c].dataType).alias(c) for c in ("song_id", "artist_id")]
+    return joined.unionAll(others.select("*", *ids))

@@ -66,6 +66,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFr
             nullValue=NULL,
             emptyValue="",
             multiLine="true",
+            lineSep="\n",
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
             mode="FAILFAST",

@@ -78,6 +78,8 @@ def test_calendar_rejects_unknown_numbering(spark):
         ("", None),
         ("guest", None),
         ("1.0", None),
+        ("12\n", None),
+        ("\n12", None),
         ("1e3", None),
         (None, None),
     ],

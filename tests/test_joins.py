@@ -7,7 +7,7 @@ import io
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import best_match, resolve_song_ids
-from playmart.plans.star import resolve_bounded
+from playmart.plans.star import probe_bytes, resolve_bounded
 
 CATALOG = "title string, name string, duration double, song_id string, artist_id string"
 EVENTS = "k int, song string, artist string, length double"
@@ -35,7 +35,7 @@ def test_broadcast_and_shuffle_paths_agree(spark):
     lazy = {r["k"]: (r["song_id"], r["artist_id"]) for r in resolve_song_ids(ev, matches).collect()}
     small = resolve_bounded(ev, matches)
     large = resolve_bounded(ev, matches, limit=0)
-    counted = resolve_bounded(ev, matches, known_rows=ev.count())
+    counted = resolve_bounded(ev, matches, limit=probe_bytes(ev))
     assert {r["k"]: (r["song_id"], r["artist_id"]) for r in counted.collect()} == lazy
     assert {r["k"]: (r["song_id"], r["artist_id"]) for r in small.collect()} == lazy
     assert {r["k"]: (r["song_id"], r["artist_id"]) for r in large.collect()} == lazy

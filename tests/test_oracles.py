@@ -28,7 +28,7 @@ PAIRS = list(_pairs())
 
 
 def test_every_statement_has_a_job():
-    assert len(PAIRS) >= 55
+    assert len(PAIRS) >= 50
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

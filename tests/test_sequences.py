@@ -3,6 +3,9 @@ spanning many sorted ranges."""
 
 import random
 
+from pyspark.sql import functions as F
+
+from playmart.operators.aggregates import sort_with_position
 from playmart.operators.sequences import consecutive_pairs
 
 
@@ -33,3 +36,27 @@ def test_pairs_match_brute_force_with_a_hot_key(spark):
         return tuple((x is None, x if x is not None else 0) for x in t)
 
     assert sorted(got, key=key_of) == sorted(expected, key=key_of)
+
+
+def test_pairs_match_a_window_without_exchange_reuse(spark):
+    rows = spark.range(1_200_000).selectExpr("pmod(hash(id), 3) AS k", "hash(id, 1) AS t", "id AS n", "pmod(id, 7) AS v")
+    lagged = rows.selectExpr("k", "t", "n", "lag(v) OVER (PARTITION BY k ORDER BY t, n) AS _prev", "v", "row_number() OVER (PARTITION BY k ORDER BY t, n) AS i")
+    digest = ("count(*)", "sum(hash(k, t, n, _prev, v))")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = consecutive_pairs(rows, "k", ["t", "n"], "v").selectExpr(*digest).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == tuple(lagged.where("i > 1").selectExpr(*digest).first())
+
+
+def test_positions_number_every_row_once_without_exchange_reuse(spark):
+    n = 2_000_000
+    rows = spark.range(n).selectExpr("hash(id) AS k", "id", "repeat('x', cast(pmod(id, 9) AS int)) AS other")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        placed = sort_with_position(rows, [F.col("k"), F.col("id")])
+        found = placed.selectExpr("count(*)", "count(DISTINCT pos)", "min(pos)", "max(pos)", "count(DISTINCT id)").first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(found) == (n, n, 1, n, n)

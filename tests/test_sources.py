@@ -134,3 +134,21 @@ def test_delimited_round_trip(spark):
     assert back.schema == STAGING_EVENTS.struct()
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, staged.collect()), key=repr)
     assert delimited_lines(staged).count() == len(TRICKY)
+
+
+@pytest.mark.parametrize("text", ["a\rb", "a\nb", "a\r\nb", "\r", "x\r\n"])
+def test_first_line_break_of_an_export_round_trips(spark, text):
+    from pyspark.sql.types import IntegerType, StringType, StructType
+
+    schema = StructType().add("n", IntegerType()).add("s", StringType())
+    folder = new_location(spark, "delimited-test")
+    rows = [(1, text), (2, "plain"), (3, None)]
+    write_delimited(spark.createDataFrame(rows, schema).coalesce(1), folder)
+    assert sorted(map(tuple, read_delimited(spark, folder, schema).collect())) == rows
+
+
+def test_file_names_come_back_unchanged(spark):
+    names = ["a b/x y.json", "50%/é+1.json", "plus+/%20.json", "plain.json"]
+    root = write_files({name: ['{"ts": 1, "song_id": "S"}'] for name in names})
+    for read in (read_log_lines, read_song_tree, read_json_inferred):
+        assert sorted(r["file_path"] for r in read(spark, root).select("file_path").collect()) == sorted(names)

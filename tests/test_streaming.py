@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from helpers import log, logs_df, song, songs_df
+from playmart.sources.scratch import materialize, scratch_scope
 from playmart.plans.loads import load_batch
 from playmart.plans.warehouse import fresh_warehouse, new_location
 from playmart.streaming.incremental import hourly_plays, incremental_file_load, load_log_stream
@@ -79,3 +80,14 @@ def test_hourly_plays_survives_a_restart(spark):
         hour = (r["ts"] // 3600_000) % 24
         expected[hour] = expected.get(hour, 0) + 1
     assert got == expected
+
+
+def test_scratch_scope_frees_only_what_it_made(spark):
+    import os
+
+    before = materialize(spark.range(3), "kept")
+    with scratch_scope(spark):
+        inner = materialize(spark.range(5), "freed")
+        assert inner.count() == 5
+        path = inner.inputFiles()[0].removeprefix("file://")
+    assert before.count() == 3 and not os.path.exists(path)
