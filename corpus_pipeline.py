@@ -36,11 +36,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
-    Of rows that share an id one stays; rows without an id all do."""
+    Of such rows that share that id one stays; rows without an id all do."""
     groups = near_duplicates(docs, shingle_length=3, max_distance=2)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
+    firsts = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min("row_key").alias("_first"))
+    stays = F.col("_first") == row_key(docs["doc_id"], docs["text"])
     unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    kept = docs.join(others, "doc_id", "left_anti").withColumn("_unnamed", unnamed)
+    kept = docs.join(firsts, "doc_id", "left").where(docs["doc_id"].isNull() | stays).withColumn("_unnamed", unnamed)
     return kept.dropDuplicates(["doc_id", "_unnamed"]).select(*docs.columns)
 
 

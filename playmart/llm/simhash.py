@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.components import connected_components
+from playmart.llm.text import row_key
 from playmart.sources.scratch import materialize
 
 BITS = 64
@@ -69,8 +70,9 @@ def near_duplicates(
     fewer differing bits, directly or through others.
 
     Returns one row per row of ``docs``: the id, ``fingerprint`` (16 hex
-    digits) and ``component_id``, the smallest id of the group. NULL, empty
-    and blank texts have fingerprint zero and link like any other. A row with
+    digits), ``component_id``, the smallest id of the group, and ``row_key``,
+    which tells rows apart that share an id but not a text. NULL, empty and
+    blank texts have fingerprint zero and link like any other. A row with
     a NULL id gets its fingerprint, links nothing and has a NULL component.
     Rows that share an id count as one document. Other columns are ignored.
     """
@@ -80,6 +82,7 @@ def near_duplicates(
         docs.select(
             F.col(f"`{doc_id}`").alias("id"),
             _fingerprint_udf(shingle_length)(F.col(f"`{text}`").cast("binary")).alias("fp"),
+            row_key(F.col(f"`{doc_id}`"), F.col(f"`{text}`")).alias("row_key"),
         ),
         "fingerprints",
     )
@@ -93,6 +96,7 @@ def near_duplicates(
         F.col("id").alias(doc_id),
         F.lower(F.lpad(F.hex("fp"), BITS // 4, "0")).alias("fingerprint"),
         F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"),
+        "row_key",
     )
 
 
