@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.staging import event_batch, staged_events
 from playmart.sources.scratch import new_location
-from playmart.sources.delimited import delimited_lines, write_delimited as write_text
+from playmart.sources.delimited import write_delimited as write_text
 from playmart.sources.tables import log_records
 
 
@@ -19,6 +19,6 @@ def write_delimited(spark: SparkSession, tables_dir: str, folder: str | None = N
     """Export the staged events as pipe-delimited text into ``folder`` (a new
     folder under the shared checkpoint folder by default) and return the
     written lines."""
-    staged = staged_event_columns(spark, tables_dir)
-    write_text(staged, folder or new_location(spark, "delimited"))
-    return delimited_lines(staged)
+    folder = folder or new_location(spark, "delimited")
+    write_text(staged_event_columns(spark, tables_dir), folder)
+    return spark.read.text(folder, lineSep="\n").withColumnRenamed("value", "line")

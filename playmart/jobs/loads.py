@@ -20,10 +20,11 @@ from playmart.operators.keyed import insert_if_absent as insert_rows
 from playmart.operators.keyed import upsert_columns as upsert_rows
 from playmart.operators.projections import project_artists, project_users
 from playmart.plans import reports, star
-from playmart.plans.loads import batch_dates, compare_songplays, load_batch
+from playmart.plans.loads import batch_dates, compare_songplays, load_batch, verify_songplays
 from playmart.plans.staging import event_batch, loadable_events, loadable_songs, song_batch
 from playmart.plans.warehouse import Warehouse, fresh_warehouse
 from playmart.schema import ARRIVAL_ORDER
+from playmart.sources.scratch import materialize
 from playmart.sources.tables import log_records, read_table, song_records, stored_tables
 from playmart.jobs.sql_parts import EVENT_BATCH, SONG_BATCH, SONGS_TOO_LONG, USER_ID
 
@@ -126,10 +127,14 @@ def load_users_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_songplays_bulk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact after appending the batch's first event per new key, ids
-    resolved against the batch's songs."""
+    resolved against the batch's songs. Stops if a new row would repeat a key
+    or lack a parent."""
     stored = _stored(spark, tables_dir, "songplays")
     matches = star.batch_matches(_songs(spark, tables_dir, "bulk"))
-    return stored.unionByName(star.new_songplays(stored, _events(spark, tables_dir, "bulk"), matches))
+    new = materialize(star.new_songplays(stored, _events(spark, tables_dir, "bulk"), matches), "new-songplays")
+    parents = {"users": load_users_first, "songs": load_songs, "artists": load_artists}
+    verify_songplays(new, {name: load(spark, tables_dir) for name, load in parents.items()})
+    return stored.unionByName(new)
 
 
 def load_users_latest_level(spark: SparkSession, tables_dir: str) -> DataFrame:

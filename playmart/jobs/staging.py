@@ -13,6 +13,7 @@ from playmart.operators.keyed import first_per_key
 from playmart.plans import staging
 from playmart.plans.star import resolve_bounded
 from playmart.plans.reports import unmatched_plays as most_unmatched
+from playmart.plans.warehouse import Warehouse, fresh_warehouse
 from playmart.schema import ARRIVAL_ORDER, ORIGIN_FIELDS
 from playmart.sources.tables import log_records, read_table, song_records
 from playmart.jobs.sql_parts import (
@@ -38,17 +39,24 @@ def _event_batch(spark, tables_dir):
     return staging.event_batch(log_records(spark, tables_dir), "bulk")
 
 
-def stage_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Content of ``staging_songs`` for the catalog batch."""
-    return staging.staged_songs(_song_batch(spark, tables_dir))
+def _stage(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    wh.overwrite(table, rows)
+    return wh.read(table)
+
+
+def stage_songs(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Replace the content of ``staging_songs`` with the catalog batch, in
+    ``wh`` or a fresh warehouse, and return it."""
+    return _stage(wh or fresh_warehouse(spark), "staging_songs", staging.staged_songs(_song_batch(spark, tables_dir)))
 
 
 STAGE_SONGS_SQL = f"WITH {SONG_BATCH} SELECT {STAGED_SONG_COLUMNS} FROM staged_s WHERE fits"
 
 
-def stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Content of ``staging_events`` for the log batch."""
-    return staging.staged_events(_event_batch(spark, tables_dir))
+def stage_events(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Replace the content of ``staging_events`` with the log batch, in ``wh``
+    or a fresh warehouse, and return it."""
+    return _stage(wh or fresh_warehouse(spark), "staging_events", staging.staged_events(_event_batch(spark, tables_dir)))
 
 
 STAGE_EVENTS_SQL = f"WITH {EVENT_BATCH} SELECT {STAGED_EVENT_COLUMNS} FROM staged_e WHERE fits"
@@ -255,9 +263,8 @@ WHERE l.page = 'NextSong'
 def join_events_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged events left-joined to the batch's staged songs; fans out on
     several matches."""
-    events = stage_events(spark, tables_dir)
-    songs = stage_songs(spark, tables_dir)
-    return joins.join_events_songs(events, songs)
+    wh = fresh_warehouse(spark)
+    return joins.join_events_songs(stage_events(spark, tables_dir, wh), stage_songs(spark, tables_dir, wh))
 
 
 JOIN_EVENTS_STAGING_SQL = f"""

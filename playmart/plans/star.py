@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playmart.functions import calendar_columns
 from playmart.operators.filters import valid_user
 from playmart.operators.joins import MATCH_KEYS as MATCH_COLUMNS
-from playmart.operators.joins import best_match, join_song_catalog, new_times, resolve_song_ids
+from playmart.operators.joins import best_match, join_song_catalog, new_times
 from playmart.operators.keyed import first_per_key, insert_if_absent, upsert_columns
 from playmart.sources.scratch import materialize
 from playmart.schema import ARRIVAL_ORDER
@@ -97,11 +97,15 @@ def new_songplays(songplays: DataFrame, events: DataFrame, matches: DataFrame) -
     """Fact rows for every ``(start_time, user_id)`` of the batch absent from
     ``songplays``: the key's first event, with its song resolved. Stored rows
     are never back-filled."""
-    return songplay_rows(resolve_song_ids(fresh_first_events(songplays, events), matches))
+    # deduplicated once, then read by both the probe resolution and the join back
+    fresh = materialize(fresh_first_events(songplays, events), "fresh-plays")
+    return songplay_rows(resolve_bounded(fresh, matches))
 
 
 MAX_BROADCAST_BYTES = 100_000_000
 """Probes are broadcast up to this measured size; beyond it they are joined by shuffle."""
+MAX_POPULAR = 1000
+"""Songs with more than one in this many plays, so at most this many songs, stay out of that shuffle."""
 
 
 def probe_bytes(events: DataFrame) -> int:
@@ -111,35 +115,46 @@ def probe_bytes(events: DataFrame) -> int:
 
 
 def resolve_bounded(events: DataFrame, matches: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """:func:`resolve_song_ids` that keeps a very popular song from landing in
+    """``events`` plus the ids of their songs, by a plan that keeps a very popular song from landing in
     one task and never shuffles the catalog for a small batch.
 
     The distinct ``(song, artist, length)`` probes take at most the bytes of
     the events' own, or are written out and measured. Within ``limit`` they
     are broadcast into the catalog scan, and the hits (at most one per probe)
     are broadcast back to the events. Above the limit the probes are resolved
-    and joined back by shuffle, where adaptive execution splits skewed
-    partitions. Events that name no song stay out of the joins."""
+    by shuffle; the most popular songs are broadcast back to their plays, and
+    only the other plays are shuffled. Events that name no song stay out of
+    the joins."""
     named = F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull()
     others = events.where(~named)
     events = events.where(named)
     keys = ["song", "artist", "length"]
     # the probe columns are renamed, as the probes come from ``events`` itself
-    probes = events.select(*[F.col(k).alias(f"_probe_{k}") for k in keys]).distinct()
+    probes = events.groupBy(*[F.col(k).alias(f"_probe_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_plays"))
     small = probe_bytes(events) <= limit
     if not small:
         probes = materialize(probes, "probes")
         small = probe_bytes(probes.select(*[F.col(f"_probe_{k}").alias(k) for k in keys])) <= limit
     m = matches.select(*MATCH_COLUMNS, "song_id", "artist_id")
     on = [m[c] == probes[f"_probe_{k}"] for c, k in zip(MATCH_COLUMNS, keys)]
+    columns = [*[f"_probe_{k}" for k in keys], "song_id", "artist_id"]
+
+    def join_back(plays: DataFrame, resolved: DataFrame, how: str) -> DataFrame:
+        same = [F.col(k) == F.col(f"_probe_{k}") for k in keys]
+        ids = [] if how == "left_anti" else ["song_id", "artist_id"]
+        return plays.join(resolved, same, how).select(*plays.columns, *ids)
+
     if small:
-        hits = m.join(F.broadcast(probes), on, "inner").select(*[probes[f"_probe_{k}"] for k in keys], "song_id", "artist_id")
-        resolved = F.broadcast(hits)
+        hits = m.join(F.broadcast(probes), on, "inner").select(*columns)
+        joined = join_back(events, F.broadcast(hits), "left")
     else:
-        resolved = probes.join(m, on, "left").select(*[probes[f"_probe_{k}"] for k in keys], "song_id", "artist_id")
-    back = [events[k] == resolved[f"_probe_{k}"] for k in keys]
-    joined = events.join(resolved, back, "left").select(
-        *[events[c] for c in events.columns], resolved["song_id"], resolved["artist_id"]
-    )
+        resolved = materialize(probes.join(m, on, "left").select(*columns, "_plays"), "resolved-probes")
+        total = resolved.agg(F.sum("_plays")).first()[0] or 0
+        is_popular = F.col("_plays") * MAX_POPULAR > total
+        popular = F.broadcast(resolved.where(is_popular))
+        others_played = join_back(events, popular, "left_anti")
+        joined = join_back(events, popular, "inner").unionAll(
+            join_back(others_played, resolved.where(~is_popular), "left")
+        )
     ids = [F.lit(None).cast(m.schema[c].dataType).alias(c) for c in ("song_id", "artist_id")]
     return joined.unionAll(others.select("*", *ids))

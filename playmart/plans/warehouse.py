@@ -28,6 +28,7 @@ from playmart.schema import DROP_ORDER, PARTITION_COLUMN, STAR_TABLES, TABLES, T
 from playmart.sources.scratch import new_location
 
 _NEXT = "__next"  # suffix of the side table used by replace()
+USER_CHANGES = "user_changes"  # users noted by a running stream, not yet merged into the user table
 
 
 class Warehouse:
@@ -77,9 +78,11 @@ class Warehouse:
 
     def drop_tables(self, names: Iterable[str] = DROP_ORDER) -> list[tuple[str, bool]]:
         """``DROP TABLE IF EXISTS`` for each table, children first. Returns
-        ``(name, existed)`` pairs."""
+        ``(name, existed)`` pairs. Unmerged changes go with the user table."""
         out = []
         for name in names:
+            if name == "users":
+                self.drop_user_changes()
             existed = self.exists(name)
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
             out.append((name, existed))
@@ -171,6 +174,18 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE {self.qualified(name)}")
         self.spark.sql(f"ALTER TABLE {self.qualified(side)} RENAME TO {self.qualified(name)}")
 
+    # -------------------------------------------------------------- user changes
+
+    def create_user_changes(self) -> None:
+        cols = TABLES["users"].ddl_columns()
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(USER_CHANGES)} ({cols}, batch_id bigint) USING parquet")
+
+    def read_user_changes(self) -> DataFrame:
+        return self._table(USER_CHANGES)
+
+    def drop_user_changes(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(USER_CHANGES)}")
+
     def import_tables(self, tables: dict[str, DataFrame]) -> None:
         """Append existing star-table contents (for example an earlier
         warehouse's export), parents first."""

@@ -6,15 +6,15 @@ Format, one record per row:
 * NULL is written as ``\\N``;
 * a string that is empty, holds ``|``, a double quote, a backslash or a line
   break, or starts or ends with white space, is written in double quotes,
-  with a quote doubled and a backslash doubled. Any other value is written as
-  it is. Because every backslash in a string is doubled, a lone ``\\N`` can
-  only mean NULL, and the text ``\\N`` round-trips;
+  with a quote doubled. A backslash becomes ``\\s``, a line feed ``\\n`` and a
+  carriage return ``\\r``, so a record is always one line, ``\\N`` can only mean
+  NULL, and the text ``\\N`` round-trips. Any other value is written as it is;
 * numbers in Spark's shortest round-trip form, timestamps as
   ``yyyy-MM-dd HH:mm:ss.SSS``.
 
 Lines are built with column expressions and written by Spark's text writer;
-they are read back by Spark's CSV reader (multi-line records allowed), so
-both directions run in parallel over the files.
+they are read back by Spark's CSV reader. As no record spans lines, several
+tasks share the work on one large file.
 """
 
 from __future__ import annotations
@@ -26,13 +26,17 @@ from pyspark.sql.types import StringType, StructType, TimestampNTZType, Timestam
 SEP = "|"
 NULL = "\\N"
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
+#: Backslash first, to write; the other way round, to read.
+_ESCAPES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
 _NEEDS_QUOTES = r'^$|[|"\\\r\n]|^\s|\s$'
 
 
 def _encode(c: str, dtype) -> Column:
     col = F.col(c)
     if isinstance(dtype, StringType):
-        escaped = F.replace(F.replace(col, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('""'))
+        escaped = F.replace(col, F.lit('"'), F.lit('""'))
+        for plain, code in _ESCAPES:
+            escaped = F.replace(escaped, F.lit(plain), F.lit(code))
         text = F.when(col.rlike(_NEEDS_QUOTES), F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(col)
     elif isinstance(dtype, (TimestampNTZType, TimestampType)):
         text = F.date_format(col, TS_FORMAT)
@@ -54,8 +58,7 @@ def write_delimited(df: DataFrame, path: str) -> None:
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load delimited text into typed columns by position: ``\\N`` is NULL,
-    quoted fields are unquoted, spaces are kept, line breaks inside quotes are
-    part of the value. A record with the wrong number of fields fails the job."""
+    quoted fields are unquoted, spaces and line breaks are kept. A record with the wrong number of fields fails the job."""
     as_text = StructType([f.__class__(f.name, StringType()) for f in schema.fields])
     raw = (
         spark.read.schema(as_text)
@@ -65,7 +68,6 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFr
             escape='"',
             nullValue=NULL,
             emptyValue="",
-            multiLine="true",
             lineSep="\n",
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
@@ -78,7 +80,9 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFr
     for f in schema.fields:
         col = F.col(f.name)
         if isinstance(f.dataType, StringType):
-            value = F.replace(col, F.lit("\\\\"), F.lit("\\"))
+            value = col
+            for plain, code in reversed(_ESCAPES):
+                value = F.replace(value, F.lit(code), F.lit(plain))
         elif isinstance(f.dataType, TimestampNTZType):
             value = F.to_timestamp_ntz(col, F.lit(TS_FORMAT))
         elif isinstance(f.dataType, TimestampType):

@@ -46,4 +46,8 @@ def test_broadcast_and_shuffle_paths_agree(spark):
     with contextlib.redirect_stdout(out):
         small.explain()
     assert "BroadcastHashJoin" in out.getvalue()
+    with contextlib.redirect_stdout(out):
+        large.explain()
+    # the hit is kept out of the shuffle of the other plays
+    assert "LeftAnti, BuildRight" in out.getvalue()
     assert small.where(F.col("k") < 300).select("song_id").distinct().count() == 1

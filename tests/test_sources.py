@@ -147,6 +147,23 @@ def test_first_line_break_of_an_export_round_trips(spark, text):
     assert sorted(map(tuple, read_delimited(spark, folder, schema).collect())) == rows
 
 
+def test_one_large_export_file_is_read_by_several_tasks(spark):
+    from pyspark.sql.types import IntegerType, StringType, StructType
+
+    schema = StructType().add("n", IntegerType()).add("s", StringType())
+    folder = new_location(spark, "delimited-test")
+    rows = spark.range(20_000).selectExpr("int(id) AS n", "concat('a\\\\n', id, '\\n\\r|b') AS s")
+    write_delimited(rows.coalesce(1), folder)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        back = read_delimited(spark, folder, schema)
+        assert back.select(F.spark_partition_id()).distinct().count() > 1
+        assert back.exceptAll(rows).isEmpty() and back.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_file_names_come_back_unchanged(spark):
     names = ["a b/x y.json", "50%/é+1.json", "plus+/%20.json", "plain.json"]
     root = write_files({name: ['{"ts": 1, "song_id": "S"}'] for name in names})

@@ -5,10 +5,13 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from helpers import log, logs_df, song, songs_df
 from playmart.sources.scratch import materialize, scratch_scope
-from playmart.plans.loads import load_batch
-from playmart.plans.warehouse import fresh_warehouse, new_location
+from playmart.plans.loads import current_users, load_batch, note_users
+from playmart.plans.staging import event_batch, loadable_events
+from playmart.plans.warehouse import USER_CHANGES, fresh_warehouse, new_location
 from playmart.streaming.incremental import hourly_plays, incremental_file_load, load_log_stream
 
 DAY = 86_400_000
@@ -66,6 +69,21 @@ def test_stream_equals_one_shot_load_across_a_restart(spark):
     assert expected["songplays"][0] == 5
 
 
+def test_a_stopped_stream_leaves_changes_that_the_next_load_merges(spark):
+    wh = fresh_warehouse(spark)
+    load_batch(wh, songs_df(spark, SONGS), logs_df(spark, LOGS[:1]), "plays")
+    events = loadable_events(event_batch(logs_df(spark, LOGS), "plays", "UTC"))
+    for batch_id, day in [(0, "log_data/d1.json"), (1, "log_data/d2.json"), (1, "log_data/d2.json")]:
+        note_users(wh, events.where(F.col("file_path") == day), batch_id)
+    assert wh.count(USER_CHANGES) == 6  # two users a file: only those that it names
+    levels = {10: "paid", 11: "free", 12: None}
+    assert {r.user_id: r.level for r in wh.read("users").collect()} == {10: "free"}
+    assert {r.user_id: r.level for r in current_users(wh).collect()} == levels
+    load_batch(wh, songs_df(spark, SONGS), logs_df(spark, LOGS[1:2]), "plays")
+    assert {r.user_id: r.level for r in wh.read("users").collect()} == levels
+    assert not wh.exists(USER_CHANGES)
+
+
 def test_hourly_plays_survives_a_restart(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     checkpoint, output = new_location(spark, "hourly-test"), new_location(spark, "hourly-out")
