@@ -169,7 +169,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, doc_id: st
 
     rows = words.select(pooled("words").alias("x"), "good").toPandas()
     features = np.stack(rows["x"]) if len(rows) else np.zeros((0, 2 * SIZE + 1))
-    return train_network(features, (rows["good"].to_numpy(float) > 0.5).astype(float), contexts)
+    good = (rows["good"].to_numpy(float) > 0.5).astype(float)
+    order = np.lexsort([good, *features.T])  # rows arrive in no fixed order; reruns give the same model
+    return train_network(features[order], good[order], contexts)
 
 
 def quality_score(docs: DataFrame, model: QualityModel, text: str = "text") -> Column:
