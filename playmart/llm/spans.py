@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -14,29 +15,64 @@ from playmart.sources.scratch import materialize
 
 #: Where a sentence, or a clause of one, ends.
 _END = re.compile(r"[.!?,;:]+(?=\s)|\n")
+_WORD = re.compile(r"\S+")
 SENTENCES, WORDS = 3, 15
+REACH = 12  # words; sentences as long as this are cut into parts, none of them longer
+
+
+def inner_cuts(spoken: list[str]) -> list[int]:
+    """How many words stand before each cut inside a long sentence.
+
+    Of any ``REACH`` words in a row, the one with the smallest hash ends a part.
+    So a passage is cut at the same words wherever it stands, but for those
+    near its ends."""
+    hashes = [crc32(word.encode()) for word in spoken]
+    cuts, least = [], -1
+    for i in range(len(hashes) - REACH + 1):
+        if least < i:
+            window = hashes[i : i + REACH]
+            least = i + window.index(min(window))
+        elif hashes[i + REACH - 1] < hashes[least]:
+            least = i + REACH - 1
+        else:
+            continue
+        cuts.append(least + 1)
+    return [x for x in cuts if x < len(spoken)]
 
 
 def sentence_spans(text: str | None, sentences: int, words: int) -> tuple[list[int], np.ndarray, np.ndarray, np.ndarray]:
-    """Cuts a text into sentences and hashes the span that begins at each.
+    """Cuts a text into sentences, long ones into parts that count as sentences,
+    and hashes the span that begins at each.
 
     Returns the sentences' end offsets and, for every span, its first sentence,
     the one after its last, and its hash. A span is the shortest run of at
     least ``sentences`` sentences and ``words`` words. It depends on nothing
-    outside, so a repeated passage has equal spans wherever it stands."""
+    outside, so a repeated passage has equal spans wherever it stands. One more
+    span reaches to the text's end if the others don't; it is the whole text
+    if this has too few sentences."""
     ends, hashes, counts, start = [], [], [], 0
     for end in [*(m.end() for m in _END.finditer(text or "")), len(text or "")]:
         spoken = text[start:end].split() if text else []
-        if spoken:
-            ends.append(end)
-            hashes.append(xxhash.xxh64_digest(" ".join(spoken)))
-            counts.append(len(spoken))
-            start = end
+        if not spoken:
+            continue
+        stops = [(len(spoken), end)]
+        if len(spoken) >= REACH:
+            places = [m.end() for m in _WORD.finditer(text, start, end)]
+            stops = [*((i, places[i - 1]) for i in inner_cuts(spoken)), *stops]
+        done = 0
+        for stop, place in stops:
+            ends.append(place)
+            hashes.append(xxhash.xxh64_digest(" ".join(spoken[done:stop])))
+            counts.append(stop - done)
+            done = stop
+        start = end
     after = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
     first = np.arange(len(ends))
     last = np.maximum(np.searchsorted(after, after[:-1] + words), first + sentences)
     whole = last <= len(ends)
     first, last = first[whole], last[whole]
+    if after[-1] >= words and last[-1:].sum() < len(ends):
+        first, last = np.append(first, first[-1:].sum()), np.append(last, len(ends))
     run = b"".join(hashes)
     spans = [xxhash.xxh64_intdigest(run[8 * a : 8 * b]) for a, b in zip(first.tolist(), last.tolist())]
     return ends, first, last, np.array(spans, np.uint64).view(np.int64)
@@ -46,8 +82,8 @@ def drop_repeats(text: str | None, known: np.ndarray | None, sentences: int, wor
     """The text without the sentences of spans that are in ``known`` or stood
     earlier in the text, how many sentences it had and how many of them went."""
     ends, first, last, spans = sentence_spans(text, sentences, words)
-    again = np.ones(len(spans), bool)
-    again[np.unique(spans, return_index=True)[1]] = False
+    _, earliest, which = np.unique(spans, return_index=True, return_inverse=True)
+    again = first >= last[earliest[which]]
     if known is not None:
         again |= np.isin(spans, known)
     if not again.any():
@@ -66,13 +102,16 @@ def drop_repeated_spans(
 ) -> DataFrame:
     """Removes passages that stand in an earlier document or earlier in the same one.
 
-    Every run of several consecutive sentences or clauses is hashed and joined
-    over all documents. The document with the smallest id keeps a repeated
-    span; elsewhere the sentences that it covers go.
+    Every run of several consecutive sentences, clauses or parts of long ones is
+    hashed and joined over all documents. The document with the smallest id
+    keeps a repeated span; elsewhere the sentences that it covers go. With the
+    default sizes, any repeated passage of over 50 words holds a whole span,
+    also if it begins and ends inside sentences. The words between its ends and
+    the nearest span can stay.
 
     Returns the id, the remaining ``text``, ``n_sentences`` and ``n_removed``,
     one row per row of ``docs``. An exact copy is left with an empty text, or
-    with a few words if it is shorter than a span. NULL, empty and short texts
+    whole if it has fewer than ``words`` words. NULL, empty and short texts
     stay. Rows that share an id count as one document, and rows with a NULL id
     are compared only with themselves. Other columns are ignored.
     """

@@ -7,6 +7,7 @@ import math
 import re
 import zlib
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -209,6 +210,22 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert len(got) == len(rows)
 
 
+def test_repeats_without_sentence_ends_go(spark):
+    random = np.random.default_rng(4)
+    prose = lambda n: " ".join(f"w{x}" for x in random.integers(0, 10**6, n))
+    clause, brief = prose(2000), prose(16)
+    passages = [prose(51) for _ in range(200)]
+    rows = [(0, clause), (1, clause), (2, brief), (3, brief), (4, "ha " * 15)]
+    rows += [(10 + i, f"{prose(i % 40)} {x} {prose(i % 7)}") for i, x in enumerate(passages * 2)]
+    got = {r.doc_id: r for r in spans.drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i].text for i in range(5)] == [clause, "", brief, "", "ha " * 15]
+    for i, x in enumerate(passages):
+        assert got[10 + i].n_removed == 0
+        left = {*got[210 + i].text.split()}
+        assert len({*x.split()} - left) >= spans.WORDS
+        assert {*rows[205 + i][1].split()} - {*x.split()} <= left
+
+
 @pytest.fixture
 def rank_file(tmp_path):
     """A made-up vocabulary of single letters and a few pieces."""
@@ -237,8 +254,6 @@ def test_likelihood_matches_counts_in_one_process(docs, odd, rank_file):
 
 
 def test_lattice_sums_all_segmentations():
-    import numpy as np
-
     pieces = [b"a", b"b", b"ab", b"ba", b"aba"]
     weights = np.log(np.random.default_rng(3).random((4, len(pieces))))
 
