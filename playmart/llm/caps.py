@@ -4,7 +4,9 @@ A filter is a direction; it accepts the vectors inside a cap around it. Two
 close vectors share most of their caps' area, so with enough random filters
 they share one, while far vectors hardly ever do. Filters form a product code:
 each is a pair of code words, one per half of the (randomly rotated) vector, so
-the filters that accept a vector are decoded from two short score lists.
+the filters that accept a vector are decoded from two short score lists. One
+code misses some pairs, more of them the more filters it has. Several codes with
+rotations of their own are used, as many as the wanted recall takes.
 """
 
 from __future__ import annotations
@@ -22,12 +24,14 @@ from playmart.llm.components import connected_components
 from playmart.sources.scratch import materialize
 
 SIGNS = 128
+LEAST_SIZE = 16  # shorter vectors are filled up with zeros, which changes no cosine
+TRIALS = 1000  # random pairs on which a code is tried
 
 
 @dataclass(frozen=True)
 class Filters:
-    """``words`` ** 2 filters that each accept the share ``accepted / words ** 2``
-    of random vectors, so that a vector passes ``accepted`` filters on average."""
+    """Codes of ``words`` ** 2 filters that each accept the share ``accepted / words ** 2``
+    of random vectors, so that a vector passes ``accepted`` filters of a code on average."""
 
     words: int
     accepted: float
@@ -38,10 +42,10 @@ class Filters:
         return Filters(max(64, int((4 * accepted * rows) ** 0.5 / 8) + 1), accepted)
 
 
-@lru_cache(maxsize=8)
-def _code(size: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@lru_cache(maxsize=32)
+def _code(size: int, words: int, code: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random rotation, and unit code words for each half of a vector."""
-    random = np.random.default_rng(size)
+    random = np.random.default_rng([size, code])
     rotation, _ = np.linalg.qr(random.normal(size=(size, size)))
     halves = [random.normal(size=(words, n)) for n in (size // 2, size - size // 2)]
     first, second = (x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12) for x in halves)
@@ -56,9 +60,9 @@ def _cap(size: int, share: float) -> float:
     return float(cosines[np.searchsorted(area / area[-1] / 2, share)])
 
 
-def passed_filters(vector: np.ndarray, filters: Filters) -> np.ndarray:
-    """The numbers of all filters whose cap holds the unit vector ``vector``."""
-    rotation, first, second = _code(len(vector), filters.words)
+def _passed(vector: np.ndarray, filters: Filters, code: int) -> np.ndarray:
+    """The numbers of all filters of one code whose cap holds the unit vector ``vector``."""
+    rotation, first, second = _code(len(vector), filters.words, code)
     turned = rotation @ vector
     half = first.shape[1]
     one, two = first @ turned[:half], second @ turned[half:]
@@ -70,6 +74,29 @@ def passed_filters(vector: np.ndarray, filters: Filters) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *(i * filters.words + order[:n] for i, n in zip(able, passed))])
 
 
+@lru_cache(maxsize=32)
+def codes_needed(size: int, filters: Filters, threshold: float, missed: float) -> int:
+    """How many codes miss at most the share ``missed`` of the pairs with a cosine of ``threshold``.
+
+    Codes are independent, so the shares that they miss multiply. What one
+    misses is counted on random pairs, plus a standard deviation."""
+    random = np.random.default_rng(size)
+    lost = 0
+    for _ in range(TRIALS):
+        one, other = np.linalg.qr(random.normal(size=(size, 2)))[0].T
+        two = threshold * one + (1 - threshold**2) ** 0.5 * other
+        lost += not np.intersect1d(_passed(one, filters, 0), _passed(two, filters, 0)).size
+    share = min(lost + lost**0.5 + 1, TRIALS - 1) / TRIALS
+    return max(1, math.ceil(math.log(missed) / math.log(share)))
+
+
+def passed_filters(vector: np.ndarray, filters: Filters, threshold: float, missed: float) -> np.ndarray:
+    """The numbers of the filters that the unit vector ``vector`` passes, over all codes."""
+    vector = np.pad(vector, (0, max(0, LEAST_SIZE - len(vector))))
+    codes = range(codes_needed(len(vector), filters, threshold, missed))
+    return np.concatenate([_passed(vector, filters, i) + i * filters.words**2 for i in codes])
+
+
 def sign_sketch(vector: np.ndarray) -> list[int]:
     """On which side of ``SIGNS`` random planes ``vector`` lies, as 64-bit integers."""
     planes = _planes(len(vector))
@@ -99,7 +126,8 @@ def near_vectors(
     vec_id: str = "vec_id",
     embedding: str = "embedding",
     label: str = "label",
-    accepted: float = 60.0,
+    accepted: float = 30.0,
+    missed: float = 0.005,
 ) -> DataFrame:
     """Groups of vectors of one label that are linked by a cosine of at least
     ``threshold``, directly or through others.
@@ -109,9 +137,11 @@ def near_vectors(
     (whether the row has this id). Vectors that are NULL or zero or hold a NULL
     or non-finite number, and those with a NULL label or id, link with nothing;
     vectors of different lengths aren't compared. Equal vectors are searched as
-    one. Each found pair is verified in double precision, so no link is wrong;
-    a pair at the threshold is found with a probability that ``accepted``, the
-    mean number of filters per vector, raises. Other columns are ignored.
+    one. Each found pair is verified in double precision, so no link is wrong.
+    A pair at the threshold is missed with a probability of at most about
+    ``missed``, whatever the number of rows, and a closer one more rarely.
+    ``accepted`` is the mean number of filters per vector and code. Other
+    columns are ignored.
     """
     numbers = F.col(f"`{embedding}`").cast("array<double>")
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -129,7 +159,7 @@ def near_vectors(
     @F.pandas_udf("filters array<long>, signs array<long>")
     def decode(batch: pd.Series) -> pd.DataFrame:
         units = [(x := np.asarray(v, np.float64) / np.abs(v).max()) / np.linalg.norm(x) for v in batch]
-        return pd.DataFrame({"filters": [passed_filters(x, filters) for x in units], "signs": [sign_sketch(x) for x in units]})
+        return pd.DataFrame({"filters": [passed_filters(x, filters, threshold, missed) for x in units], "signs": [sign_sketch(x) for x in units]})
 
     caps = distinct.select(
         "id", F.xxhash64("value.label", F.size("value.vector")).alias("kind"), decode("value.vector").alias("found")
