@@ -36,6 +36,12 @@ PATTERNS = {
     "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()), re.ASCII)
+#: What the beginning of a longer match must look like to be a value by itself.
+#: Cards come in groups of three digits or more; shorter ones are lists of numbers.
+_GROUPED = {
+    "iban": re.compile(PATTERNS["iban"], re.ASCII),
+    "card": re.compile(r"(?=\d(?:[ -]?\d){12,18}$)\d{3,}(?:[ -]\d{3,})*", re.ASCII),
+}
 _HINT = re.compile(r"[0-9@]|password=|token = ")
 
 
@@ -181,28 +187,49 @@ REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
 }
 
 
+def _replace(kind: str, value: str, key: bytes, inside: bool) -> tuple[str | None, int]:
+    """The pseudonym of ``value`` and how many characters it replaces.
+
+    A date, code or word behind a card or account can look like more groups of
+    it. If the whole isn't valid, its last groups are left out one by one.
+    ``inside`` says that ``value`` begins in a longer match that wasn't valid."""
+    if kind not in _GROUPED:
+        return REPLACE[kind](value, key), len(value)
+    for end in [len(value), *(m.start() for m in reversed([*re.finditer("[ -]", value)]))]:
+        if (end == len(value) and not inside) or _GROUPED[kind].fullmatch(value[:end]):
+            new = REPLACE[kind](value[:end], key)
+            if new is not None:
+                return new, end
+    return None, 1
+
+
 def pseudonymize_text(text: str | None, key: bytes) -> tuple[str | None, list[str], list[int]]:
     """The text with every valid value replaced; the kinds of these values, and
     where their pseudonyms start in the new text."""
     if not text or not _HINT.search(text):
         return text, [], []
     parts, kinds, starts, done, length = [], [], [], 0, 0
-    for match in _ANY.finditer(text):
+    at = failed = 0  # where the search goes on, and where the last match that wasn't valid ends
+    while match := _ANY.search(text, at):
         kind = next(k for k in PATTERNS if match[k] is not None)
-        new = REPLACE[kind](match[0], key)
-        if new is not None:
+        new, size = _replace(kind, match[0], key, match.start() < failed)
+        at = match.start() + size
+        if new is None:
+            failed = match.end()
+        else:
             parts += [text[done : match.start()], new]
             kinds.append(kind)
             starts.append(length + match.start() - done)
             length = starts[-1] + len(new)
-            done = match.end()
+            done = at
     return ("".join([*parts, text[done:]]) if kinds else text), kinds, starts
 
 
 def pseudonymize(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents with their personal values and secrets replaced by pseudonyms.
 
-    Card numbers need a valid check digit, bank accounts a valid checksum,
+    Card numbers need a valid check digit, bank accounts a valid checksum (also
+    if other numbers or words stand right before or behind them),
     dates a day between 1900 and 2099 and addresses a public network;
     other numbers stay. ``key`` (up to 64 bytes) decides the pseudonyms; keep
     it secret, for it also reverses them.
