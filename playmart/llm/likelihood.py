@@ -24,7 +24,7 @@ from playmart.llm.vocabulary import read_ranks
 from playmart.sources.scratch import materialize
 
 SPACE = r"[\x20\x09-\x0D]+"
-LONGEST = 8  # bytes of a piece; longer words are covered by their own edge
+BASE = 0x9E3779B97F4A7C15  # of the 64-bit hash by which pieces are looked up
 DISCOUNT = 0.5
 COMMON = 2e-6  # share of all tokens that makes a word common: at most 1 / COMMON words are
 WHOLE, START, MIDDLE, END = range(4)  # where in a word a piece stands
@@ -33,10 +33,10 @@ _WORDS = 5_000  # words scored at a time
 
 def lattice_pieces(ranks: dict[bytes, int]) -> list[bytes]:
     """The vocabulary's pieces by rank: A-Z in lower case, without the leading
-    space, at most ``LONGEST`` bytes; all single bytes are among them."""
+    space; all single bytes are among them."""
     space = string.whitespace.encode()
     pieces = (token.removeprefix(b" ").lower() for token in sorted(ranks, key=ranks.get))
-    usable = (x for x in pieces if 0 < len(x) <= LONGEST and not any(c in space for c in x))
+    usable = (x for x in pieces if x and not any(c in space for c in x))
     return [*dict.fromkeys([*usable, *(bytes([i]) for i in range(256))])]
 
 
@@ -52,33 +52,36 @@ class Lattice:
     def __init__(self, pieces: list[bytes], weights: np.ndarray):
         self.n = len(pieces)
         self.weights = np.column_stack([weights, np.full(4, -np.inf)])  # the last column: no such piece
-        self.tables = {}
-        for size in range(1, LONGEST + 1):
-            found = sorted((int.from_bytes(x, "big"), i) for i, x in enumerate(pieces) if len(x) == size)
-            self.tables[size] = tuple(np.array(x) for x in zip(*found)) if found else None
-            if found:
-                self.tables[size] = (self.tables[size][0].astype(np.uint64), self.tables[size][1])
+        self.tables = {}  # for each size of pieces their sorted hashes, and which pieces these are
+        for size, rows in _by_length(pieces):
+            keys = _sums(_letters(pieces, rows, size))[size]
+            known, ids = self.tables.get(size, (keys[:0], rows[:0]))
+            keys, ids = np.concatenate([known, keys]), np.concatenate([ids, rows])
+            order = np.argsort(keys)
+            self.tables[size] = keys[order], ids[order]
 
     def _edges(self, letters: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, int]]:
-        """The piece between each two places of each word, and where it stands."""
+        """The piece between each two places of each word, and where it stands.
+        Places between which no word has a piece are left out."""
         length = letters.shape[1]
-        edges = {}
-        for i in range(length):
-            value = np.zeros(len(letters), np.uint64)
-            for j in range(i + 1, min(i + LONGEST, length) + 1):
-                value = (value << np.uint64(8)) | letters[:, j - 1]
-                if self.tables[j - i]:
-                    keys, ids = self.tables[j - i]
-                    at = np.minimum(np.searchsorted(keys, value), len(keys) - 1)
-                    place = (WHOLE if j == length else START) if i == 0 else (END if j == length else MIDDLE)
-                    edges[i, j] = np.where(keys[at] == value, ids[at], self.n), place
+        sums, edges = _sums(letters), {}
+        for size, (keys, ids) in self.tables.items():
+            if size > length:
+                continue
+            values = sums[size:] - sums[:-size] * np.uint64(pow(BASE, size, 1 << 64))
+            at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
+            found = np.where(keys[at] == values, ids[at], self.n)
+            for i in np.flatnonzero((found < self.n).any(axis=1)).tolist():
+                j = i + size
+                place = (WHOLE if j == length else START) if i == 0 else (END if j == length else MIDDLE)
+                edges[i, j] = found[i], place
         return edges
 
     def _forward(self, edges: dict, words: int, length: int) -> np.ndarray:
         total = np.full((length + 1, words), -np.inf)
         total[0] = 0
         for j in range(1, length + 1):
-            ways = [total[i] + self.weights[edges[i, j][1], edges[i, j][0]] for i in range(max(0, j - LONGEST), j) if (i, j) in edges]
+            ways = [total[i] + self.weights[edges[i, j][1], edges[i, j][0]] for i in (j - size for size in self.tables) if (i, j) in edges]
             total[j] = np.logaddexp.reduce(ways, axis=0)
         return total
 
@@ -100,7 +103,7 @@ class Lattice:
             used, amounts = defaultdict(list), defaultdict(list)
             for i in range(length - 1, -1, -1):
                 ways = []
-                for j in range(i + 1, min(i + LONGEST, length) + 1):
+                for j in (i + size for size in self.tables):
                     if (i, j) in edges:
                         ids, place = edges[i, j]
                         ways.append(self.weights[place, ids] + back[j])
@@ -124,6 +127,14 @@ def _letters(words: list[bytes], rows: np.ndarray, length: int) -> np.ndarray:
     return np.frombuffer(b"".join([words[i] for i in rows]), np.uint8).reshape(-1, length)
 
 
+def _sums(letters: np.ndarray) -> np.ndarray:
+    """The hash of each word's first 0, 1, 2 ... letters, from which that of any part follows."""
+    sums = np.zeros((letters.shape[1] + 1, len(letters)), np.uint64)
+    for i in range(letters.shape[1]):
+        sums[i + 1] = sums[i] * np.uint64(BASE) + letters[:, i] + np.uint64(1)
+    return sums
+
+
 def fit_weights(words: DataFrame, pieces: list[bytes]) -> np.ndarray:
     """Log weights of the pieces from one expectation pass over the distinct
     words in column ``word``. The first piece of a word, and the later ones,

@@ -253,8 +253,12 @@ def test_likelihood_matches_counts_in_one_process(docs, odd, rank_file):
     assert likelihood.score_documents(docs.limit(0), rank_file=rank_file).count() == 0
 
 
+def test_lattice_has_the_long_pieces_of_a_vocabulary():
+    assert likelihood.lattice_pieces({b" Responsibilities": 0, b"a b": 1})[:2] == [b"responsibilities", b"\0"]
+
+
 def test_lattice_sums_all_segmentations():
-    pieces = [b"a", b"b", b"ab", b"ba", b"aba"]
+    pieces = [b"a", b"b", b"ab", b"ba", b"aba", b"aaaaaaaaa", b"babaabbabaab"]
     weights = np.log(np.random.default_rng(3).random((4, len(pieces))))
 
     def ways(word, at=0):
@@ -268,7 +272,7 @@ def test_lattice_sums_all_segmentations():
                 total += math.exp(weights[place, i]) * ways(word, at + len(piece))
         return total
 
-    words = [b"a", b"ab", b"abab", b"babaab", b"ba", b"aaaaaaaaaaaa"]
+    words = [b"a", b"ab", b"abab", b"babaab", b"ba", b"aaaaaaaaaaaa", b"ababaabbabaabb"]
     lattice = likelihood.Lattice(pieces, weights)
     assert np.exp(lattice.score(words)) == pytest.approx([ways(w) for w in words])
     counts = np.zeros((4, len(pieces)))
