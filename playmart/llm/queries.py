@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import (
-    caps, decontamination, likelihood, mixing, pseudonyms, quality, sharding, simhash, spans, token_counts,
+    caps, decontamination, likelihood, mixing, pseudonyms, quality, search, sharding, simhash, spans, token_counts,
+    whitening,
 )
+from playmart.sources.scratch import materialize
 from playmart.sources.tables import read_table
 
 #: The session setting that holds the secret key of pseudonyms.
@@ -75,3 +77,36 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_contamination(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10
     )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings along their eight strongest principal components.
+
+    Embeddings are first put on a grid of whole numbers, which makes sums
+    exact. One row per embedding and component: ``whitened``, with the spread
+    of the embedding's numbers around their means (``deviation``, in n-ths;
+    NULL beyond a long), the component's share of the total variance
+    (``explained``), and how far the whitened covariance is from the identity."""
+    on_grid = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")) + 100_000)
+    rows = read_table(spark, folder, "embeddings").where(whitening.usable(F.col("embedding"))).select("vec_id", on_grid.alias("vector"))
+    model = whitening.fit_whitening(rows, components=8)
+    whitened = materialize(whitening.whiten(rows, model), "whitened")
+    n, sums, shares = (1, [], []) if model is None else (
+        model.count, model.sums.astype(int).tolist(), (model.variances / (model.total_variance or 1)).tolist()
+    )
+    apart = F.zip_with("vector", F.array(*map(F.lit, sums)), lambda x, total: (n * x - total).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda a, x: (a + x * x).cast("decimal(38,0)"))
+    return whitened.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.array(*map(F.lit, shares)).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
