@@ -9,13 +9,15 @@ checkpoint folder); :mod:`playmart.plans.loads` runs the steps in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import calendar_columns
 from playmart.operators.filters import valid_user
 from playmart.operators.joins import MATCH_KEYS as MATCH_COLUMNS
-from playmart.operators.joins import best_match, join_song_catalog, new_times
+from playmart.operators.joins import PROBE_KEYS, best_match, join_song_catalog, new_times
 from playmart.operators.keyed import first_per_key, insert_if_absent, upsert_columns
 from playmart.sources.scratch import materialize
 from playmart.schema import ARRIVAL_ORDER
@@ -124,18 +126,18 @@ def resolve_bounded(events: DataFrame, matches: DataFrame, limit: int = MAX_BROA
     are broadcast back to the events. Above the limit the probes are resolved
     by shuffle; the most popular songs are broadcast back to their plays, and
     only the other plays are shuffled. Events that name no song stay out of
-    the joins."""
-    named = F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull()
+    the joins. Matches without a ``duration`` are found by song and artist alone."""
+    keys = [k for k, c in zip(PROBE_KEYS, MATCH_COLUMNS) if c in matches.columns]
+    named = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
     others = events.where(~named)
     events = events.where(named)
-    keys = ["song", "artist", "length"]
     # the probe columns are renamed, as the probes come from ``events`` itself
     probes = events.groupBy(*[F.col(k).alias(f"_probe_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_plays"))
     small = probe_bytes(events) <= limit
     if not small:
         probes = materialize(probes, "probes")
         small = probe_bytes(probes.select(*[F.col(f"_probe_{k}").alias(k) for k in keys])) <= limit
-    m = matches.select(*MATCH_COLUMNS, "song_id", "artist_id")
+    m = matches.select(*MATCH_COLUMNS[: len(keys)], "song_id", "artist_id")
     on = [m[c] == probes[f"_probe_{k}"] for c, k in zip(MATCH_COLUMNS, keys)]
     columns = [*[f"_probe_{k}" for k in keys], "song_id", "artist_id"]
 

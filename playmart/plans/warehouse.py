@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.checks import check_foreign_key, check_unique
-from playmart.schema import DROP_ORDER, PARTITION_COLUMN, STAR_TABLES, TABLES, TableSpec
+from playmart.schema import DROP_ORDER, OPTIONAL_TABLES, PARTITION_COLUMN, STAR_TABLES, TABLES, TableSpec
 from playmart.sources.scratch import new_location
 
 _NEXT = "__next"  # suffix of the side table used by replace()
@@ -44,7 +44,7 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def spec(self, name: str) -> TableSpec:
-        return TABLES[name]
+        return TABLES[name] if name in TABLES else OPTIONAL_TABLES[name]
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
@@ -74,7 +74,7 @@ class Warehouse:
     def create_tables(self, names: Iterable[str] | None = None) -> None:
         """``CREATE TABLE IF NOT EXISTS`` for each table, parents first."""
         for name in names or TABLES:
-            self.spark.sql(self.create_ddl(TABLES[name]))
+            self.spark.sql(self.create_ddl(self.spec(name)))
 
     def drop_tables(self, names: Iterable[str] = DROP_ORDER) -> list[tuple[str, bool]]:
         """``DROP TABLE IF EXISTS`` for each table, children first. Returns
@@ -99,7 +99,7 @@ class Warehouse:
 
     def recover(self) -> None:
         """Finish a :meth:`replace` that stopped after dropping the old table."""
-        for name in TABLES:
+        for name in (*TABLES, *OPTIONAL_TABLES):
             side = name + _NEXT
             if self.exists(side):
                 if not self.exists(name):
@@ -119,12 +119,12 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns (the storage partition column
         is left out)."""
-        return self._table(name).select(*TABLES[name].column_names)
+        return self._table(name).select(*self.spec(name).column_names)
 
     def read_dates(self, name: str, dates: list) -> DataFrame:
         """Rows of a date-partitioned table in the given dates only; the filter
         on the partition column prunes every other partition from the scan."""
-        spec = TABLES[name]
+        spec = self.spec(name)
         df = self._table(name)
         if spec.date_partitioned:
             df = df.where(F.col(PARTITION_COLUMN).isin(list(dates)))
@@ -147,7 +147,7 @@ class Warehouse:
     # -------------------------------------------------------------- writes
 
     def _layout(self, name: str, df: DataFrame) -> DataFrame:
-        spec = TABLES[name]
+        spec = self.spec(name)
         df = df.select(*spec.column_names)
         if spec.date_partitioned:
             df = df.withColumn(PARTITION_COLUMN, F.to_date(F.col("start_time")))
@@ -163,10 +163,21 @@ class Warehouse:
         """Replace the whole content of a table that ``df`` does not read."""
         self._layout(name, df).write.mode("overwrite").insertInto(self.qualified(name))
 
+    def overwrite_dates(self, name: str, df: DataFrame) -> None:
+        """Replace the dates of a date-partitioned table that ``df`` has rows
+        for, leaving the others untouched. ``df`` must not read the table."""
+        setting = "spark.sql.sources.partitionOverwriteMode"  # as a writer's option it has no effect on catalog tables
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            self.overwrite(name, df)
+        finally:
+            self.spark.conf.set(setting, before)
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table with ``df`` even when ``df`` is computed from it:
         write the new version in full, then swap it in."""
-        spec = TABLES[name]
+        spec = self.spec(name)
         side = name + _NEXT
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(side)}")
         self.spark.sql(self.create_ddl(spec).replace(self.qualified(spec.name), self.qualified(side), 1))
@@ -221,7 +232,7 @@ def check_warehouse(wh: Warehouse) -> DataFrame:
     column_name, value (as text), n (rows). Empty when the warehouse holds."""
     parts = []
     for name in STAR_TABLES:
-        spec = TABLES[name]
+        spec = self.spec(name)
         table = wh.read(name)
         dupes = check_unique(table.where(" AND ".join(f"`{k}` IS NOT NULL" for k in spec.key)), list(spec.key))
         parts.append(

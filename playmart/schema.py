@@ -222,12 +222,30 @@ TIME = TableSpec(
     date_partitioned=True,
 )
 
+LEVEL_HISTORY = TableSpec(
+    "level_history",
+    (
+        _c("user_id", "bigint", required=True),
+        _c("level", "string", required=True),
+        _c("valid_from", "timestamp_ntz", required=True),
+        _c("valid_to", "timestamp_ntz"),
+        _c("facts", "bigint"),
+    ),
+    key=("user_id", "valid_from"),
+    references=(Reference("user_id", "users", "user_id"),),
+)
+"""Kept up to date by every load once it has been created; see
+:func:`playmart.plans.listeners.update_level_history`."""
+
 # Creation order; parents before children.
 TABLES: dict[str, TableSpec] = {
     t.name: t
     for t in (STAGING_SONGS, STAGING_EVENTS, USERS, ARTISTS, SONGS, SONGPLAYS, TIME)
 }
 
+# Tables that a warehouse holds only if asked to.
+OPTIONAL_TABLES: dict[str, TableSpec] = {LEVEL_HISTORY.name: LEVEL_HISTORY}
+
 # Drop order; children before parents.
 DROP_ORDER = ("staging_songs", "staging_events", "time", "songplays", "songs", "artists", "users")
 

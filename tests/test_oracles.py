@@ -8,7 +8,10 @@ import pytest
 
 from helpers import duck, duck_rows, sort_key, spark_rows
 
-MODULES = ("playmart.jobs.records", "playmart.jobs.reports", "playmart.jobs.staging", "playmart.jobs.loads")
+MODULES = (
+    "playmart.jobs.records", "playmart.jobs.reports", "playmart.jobs.staging", "playmart.jobs.loads",
+    "playmart.jobs.listeners", "playmart.jobs.curation",
+)
 ORDERED = {"activity_by_hour", "activity_by_day", "users_by_level", "sort_by_key", "unmatched_plays", "top_k", "load_then_hourly_report"}
 
 

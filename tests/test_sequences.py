@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from playmart.operators.aggregates import sort_with_position
-from playmart.operators.sequences import consecutive_pairs
+from playmart.operators.sequences import consecutive_pairs, equal_runs
 
 
 def test_pairs_match_brute_force_with_a_hot_key(spark):
@@ -60,3 +60,34 @@ def test_positions_number_every_row_once_without_exchange_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert tuple(found) == (n, n, 1, n, n)
+
+
+def test_runs_match_brute_force_with_a_hot_key(spark):
+    rng = random.Random(11)
+    rows, value = [], {}
+    for t in range(6000):
+        key = 7 if t % 3 else rng.randrange(40)  # key 7 holds two thirds of the rows
+        # long runs cross several sorted ranges, short ones lie within one
+        if rng.random() < (0.002 if t < 3000 else 0.3):
+            value[key] = rng.choice(["free", "paid", None])
+        rows.append((key, t, value.get(key, "free")))
+    df = spark.createDataFrame(rows, "k int, t int, v string").repartition(6)
+    saved = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = [(r.k, r.v, r.first.t, r.next.t if r.next else None, r.rows) for r in equal_runs(df, "k", ["t"], "v").collect()]
+    finally:
+        for c, v in saved.items():
+            spark.conf.set(c, v)
+    expected = []
+    for key in {r[0] for r in rows}:
+        runs = []
+        for _, t, v in sorted((r for r in rows if r[0] == key), key=lambda r: r[1]):
+            if runs and runs[-1][1] == v:
+                runs[-1][3] += 1
+            else:
+                runs.append([key, v, t, 1])
+        following = [r[2] for r in runs[1:]] + [None]
+        expected += [(k, v, t, n, count) for (k, v, t, count), n in zip(runs, following)]
+    assert sorted(got, key=str) == sorted(expected, key=str)
