@@ -12,13 +12,14 @@ import ipaddress
 import re
 import string
 from collections.abc import Callable
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+LONG = 100  # letters and digits; longer values are permuted in halves, in a time that grows with their length alone
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
 #: What is looked for. Each match is validated before it is replaced.
@@ -41,7 +42,21 @@ _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERN
 _GROUPED = {
     "iban": re.compile(PATTERNS["iban"], re.ASCII),
     "card": re.compile(r"(?=\d(?:[ -]?\d){12,18}$)\d{3,}(?:[ -]\d{3,})*", re.ASCII),
+    "phone": re.compile(PATTERNS["phone"], re.ASCII),
 }
+#: Country calling codes of one and two digits; all others have three.
+SHORT_CODES = {
+    "1", "7", "20", "27", "30", "31", "32", "33", "34", "36", "39", "40", "41", "43", "44", "45", "46", "47", "48", "49",
+    "51", "52", "53", "54", "55", "56", "57", "58", "60", "61", "62", "63", "64", "65", "66", "81", "82", "84", "86",
+    "90", "91", "92", "93", "94", "95", "98",
+}
+#: Digits behind the country code, least and most, where a country's numbers keep to one or two lengths.
+PHONE_LENGTHS = {
+    "1": (10, 10), "7": (10, 10), "31": (9, 9), "32": (8, 9), "33": (9, 9), "34": (9, 9), "41": (9, 9), "44": (9, 10),
+    "45": (8, 8), "47": (8, 8), "48": (9, 9), "52": (10, 10), "55": (10, 11), "61": (9, 9), "81": (9, 10), "82": (8, 10),
+    "86": (10, 11), "91": (10, 10),
+}
+ANY_PHONE = (6, 12)
 _HINT = re.compile(r"[0-9@]|password=|token = ")
 
 
@@ -67,6 +82,8 @@ def permute_characters(value: str, key: bytes, tweak: str) -> str:
     """Permutes letters and digits, each among its own kind; the rest stays."""
     kinds = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
     alphabets = [next((a for a in kinds if c in a), "") for c in value]
+    if sum(map(bool, alphabets)) > LONG:
+        return _permute_halves(value, alphabets, key, tweak)
     number, size = 0, 1
     for c, alphabet in zip(value, alphabets):
         if alphabet:
@@ -81,6 +98,24 @@ def permute_characters(value: str, key: bytes, tweak: str) -> str:
     return "".join(reversed(out))
 
 
+def _permute_halves(value: str, alphabets: list[str], key: bytes, tweak: str) -> str:
+    """A Feistel network on characters: in each round, a keyed hash of one half
+    of them says how far each character of the other half moves in its alphabet."""
+    places = [i for i, alphabet in enumerate(alphabets) if alphabet]
+    sizes = [len(alphabets[i]) for i in places]
+    numbers = [alphabets[i].index(value[i]) for i in places]
+    middle = len(numbers) // 2
+    for i in range(ROUNDS):
+        moved, fixed = (slice(middle), slice(middle, None)) if i % 2 else (slice(middle, None), slice(middle))
+        seed = blake2b(f"{tweak}|{len(numbers)}|{i}|".encode() + bytes(numbers[fixed]), key=key).digest()
+        steps = iter(memoryview(shake_256(seed).digest(4 * len(numbers))).cast("I"))
+        numbers[moved] = [(x + step) % size for x, size, step in zip(numbers[moved], sizes[moved], steps)]
+    out = [*value]
+    for i, number in zip(places, numbers):
+        out[i] = alphabets[i][number]
+    return "".join(out)
+
+
 def _walk(value: str, change: Callable[[str], str], valid: Callable[[str], bool]) -> str:
     """Changes ``value`` until the result is valid, which keeps a permutation one."""
     value = change(value)
@@ -126,14 +161,22 @@ def _iban(value: str, key: bytes) -> str | None:
     return re.sub(r"[^ ]", lambda _: next(following), value)
 
 
-def _phone(value: str, key: bytes) -> str:
-    """The country code stays; no group of digits gets or loses a leading 0 or 1."""
-    code = re.match(r"\+\d{1,3}(?=\D)|", value)[0]
-    leads = lambda x: [c in "01" for c in re.findall(r"(?<!\d)\d", x)]
-    was = leads(value[len(code) :])
-    return code + _walk(
-        value[len(code) :], lambda x: permute_characters(x, key, f"phone {code}"), lambda x: leads(x) == was
-    )
+def _phone(value: str, key: bytes) -> str | None:
+    """The country code stays, as does the way the number is written. Numbers
+    without a code are those of the code 1."""
+    digits = re.sub(r"\D", "", value)
+    code = ""
+    if value[0] == "+":
+        code = next((digits[:n] for n in (1, 2) if digits[:n] in SHORT_CODES), digits[:3])
+    number, country = digits[len(code) :], code or "1"
+    least, most = PHONE_LENGTHS.get(country, ANY_PHONE)
+    if not least <= len(number) <= most:
+        return None
+    # area and exchange of the code 1 don't begin with 0 or 1; elsewhere a leading 0 keeps its meaning
+    leads = lambda x: (x[0] in "01", x[3] in "01") if country == "1" else x[0] == "0"
+    was = leads(number)
+    new = _walk(number, lambda x: permute_characters(x, key, f"phone {country}"), lambda x: leads(x) == was)
+    return _with_digits(value, code + new)
 
 
 def _social_security(value: str, key: bytes) -> str | None:
@@ -190,12 +233,12 @@ REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
 def _replace(kind: str, value: str, key: bytes, inside: bool) -> tuple[str | None, int]:
     """The pseudonym of ``value`` and how many characters it replaces.
 
-    A date, code or word behind a card or account can look like more groups of
-    it. If the whole isn't valid, its last groups are left out one by one.
+    A date, code or word behind a card, account or phone number can look like
+    more groups of it. If the whole isn't valid, its last groups are left out one by one.
     ``inside`` says that ``value`` begins in a longer match that wasn't valid."""
     if kind not in _GROUPED:
         return REPLACE[kind](value, key), len(value)
-    for end in [len(value), *(m.start() for m in reversed([*re.finditer("[ -]", value)]))]:
+    for end in [len(value), *(m.start() for m in reversed([*re.finditer("[ .-]", value)]))]:
         if (end == len(value) and not inside) or _GROUPED[kind].fullmatch(value[:end]):
             new = REPLACE[kind](value[:end], key)
             if new is not None:
@@ -230,8 +273,9 @@ def pseudonymize(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str =
 
     Card numbers need a valid check digit, bank accounts a valid checksum (also
     if other numbers or words stand right before or behind them),
-    dates a day between 1900 and 2099 and addresses a public network;
-    other numbers stay. ``key`` (up to 64 bytes) decides the pseudonyms; keep
+    dates a day between 1900 and 2099, addresses a public network and phone
+    numbers a length usual in their country; other numbers stay. Values of any
+    length are replaced, and a phone number has one pseudonym however it is spaced. ``key`` (up to 64 bytes) decides the pseudonyms; keep
     it secret, for it also reverses them.
 
     Returns the id, the new ``text``, ``n_replaced`` and ``replaced`` (kind and

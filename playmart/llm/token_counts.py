@@ -92,11 +92,16 @@ def section_token_counts(
         raise ValueError(f"rule must be one of {RULES}")
     ranks = docs.sparkSession.sparkContext.broadcast(tuple(read_ranks(rank_file).items()))
 
-    @F.pandas_udf("ends array<int>, counts array<int>")
-    def count(texts: pd.Series) -> pd.DataFrame:
-        tokens = _token_bytes(ranks.value)
-        found = [count_by_section(text, tokens, rule) for text in texts]
-        return pd.DataFrame({"ends": [x for x, _ in found], "counts": [x for _, x in found]})
+    @F.pandas_udf("starts array<int>, ends array<int>, counts array<int>, fields array<int>, doc_tokens long")
+    def count(texts: pd.Series, edges: pd.Series) -> pd.DataFrame:
+        tokens, rows = _token_bytes(ranks.value), []
+        for text, field_ends in zip(texts, edges):
+            ends, counts = count_by_section(text, tokens, rule)
+            starts = np.concatenate([[0], ends[:-1]])
+            # the last line of the last field ends without a line break, so it can begin at that field's edge
+            within = np.minimum(np.searchsorted(field_ends, starts, side="right"), len(field_ends) - 1)
+            rows.append((starts, ends, counts, within, counts.sum()))
+        return pd.DataFrame(rows, columns=["starts", "ends", "counts", "fields", "doc_tokens"])
 
     contents = [F.coalesce(F.col(f"`{x}`").cast("string"), F.lit("")) for x in fields]
     field_ends = F.lit(0)
@@ -105,21 +110,17 @@ def section_token_counts(
         field_ends = field_ends + F.length(content) + 1
         edges.append(field_ends)
     counted = docs.select(
-        F.col(f"`{doc_id}`").alias("id"), F.array(*edges).alias("edges"), F.concat_ws("\n", *contents).alias("joined")
-    ).select("id", "edges", count("joined").alias("lines"))
-    lines = counted.select(
-        "id", "edges", "lines", F.posexplode(F.arrays_zip("lines.ends", "lines.counts")).alias("section", "line")
+        F.col(f"`{doc_id}`").alias("id"), count(F.concat_ws("\n", *contents), F.array(*edges)).alias("lines")
     )
-    start = F.when(F.col("section") > 0, F.col("lines.ends")[F.col("section") - 1]).otherwise(0)
-    field = F.lit(fields[-1])
-    for i, name in reversed([*enumerate(fields[:-1])]):
-        field = F.when(start < F.col("edges")[i], name).otherwise(field)
+    # rows come out finished: carrying the arrays along would copy them for every line
+    zipped = F.arrays_zip("lines.starts", "lines.ends", "lines.counts", "lines.fields")
+    lines = counted.select("id", F.col("lines.doc_tokens").alias("doc_tokens"), F.posexplode(zipped).alias("section", "line"))
     return lines.select(
         F.col("id").alias(doc_id),
-        field.alias("field"),
+        F.array(*map(F.lit, fields))[F.col("line.fields")].alias("field"),
         "section",
-        start.alias("start"),
+        F.col("line.starts").alias("start"),
         F.col("line.ends").alias("end"),
         F.col("line.counts").cast("long").alias("n_tokens"),
-        F.aggregate("lines.counts", F.lit(0).cast("long"), lambda a, x: a + x).alias("doc_tokens"),
+        "doc_tokens",
     )
