@@ -16,6 +16,7 @@ from playmart.plans import listeners, recommend
 from playmart.plans.loads import load_events
 from playmart.plans.staging import event_batch, loadable_events
 from playmart.plans.star import fresh_first_events
+from playmart.plans.warehouse import fresh_warehouse
 from playmart.sources.scratch import materialize
 from playmart.sources.tables import log_records, read_table
 
@@ -98,3 +99,10 @@ def recommend_songs(spark: SparkSession, tables_dir: str, until: datetime.dateti
     )
     past = plays.where(F.col("start_time") < F.lit(until).cast("timestamp_ntz"))
     return recommend.recommend_songs(past.dropna().distinct())
+
+
+def active_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active listeners, from stored sketches per day."""
+    wh = fresh_warehouse(spark)
+    listeners.add_listener_days(wh, log_records(spark, tables_dir))
+    return listeners.active_listeners(wh.read("listener_days"))

@@ -237,6 +237,12 @@ LEVEL_HISTORY = TableSpec(
 """Kept up to date by every load once it has been created; see
 :func:`playmart.plans.listeners.update_level_history`."""
 
+LISTENER_DAYS = TableSpec(
+    "listener_days", (_c("day", "date", required=True), _c("listeners", "binary", required=True)), key=("day",)
+)
+"""A sketch of the distinct listeners of each day; see
+:func:`playmart.plans.listeners.add_listener_days`."""
+
 # Creation order; parents before children.
 TABLES: dict[str, TableSpec] = {
     t.name: t
@@ -244,7 +250,7 @@ TABLES: dict[str, TableSpec] = {
 }
 
 # Tables that a warehouse holds only if asked to.
-OPTIONAL_TABLES: dict[str, TableSpec] = {LEVEL_HISTORY.name: LEVEL_HISTORY}
+OPTIONAL_TABLES: dict[str, TableSpec] = {t.name: t for t in (LEVEL_HISTORY, LISTENER_DAYS)}
 
 # Drop order; children before parents.
 DROP_ORDER = ("staging_songs", "staging_events", "time", "songplays", "songs", "artists", "users")

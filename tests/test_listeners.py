@@ -8,7 +8,7 @@ import pytest
 from helpers import log, logs_df, songs_df, song, spark_rows
 from playmart.jobs import listeners as jobs
 from playmart.jobs.loads import plays_load
-from playmart.plans.listeners import level_periods, update_level_history
+from playmart.plans.listeners import active_listeners, add_listener_days, level_periods, update_level_history
 from playmart.plans.loads import load_batch
 from playmart.plans.recommend import recommend_songs
 from playmart.plans.warehouse import fresh_warehouse
@@ -90,3 +90,19 @@ def test_returning_listeners_count_again(spark, tables_dir):
     rows = jobs.weekly_retention(spark, tables_dir).collect()
     assert all(r.users == r.cohort_users for r in rows if r.weeks_later == 0)
     assert all(r.users <= r.cohort_users and r.cohort_week.weekday() == 0 for r in rows)
+
+
+def test_active_listeners_stay_within_the_error_over_several_batches(spark, data_root):
+    logs = spark.read.parquet(os.path.join(data_root, "sf0.1", "log_records.parquet")).cache()
+    wh = fresh_warehouse(spark)
+    for part in (0, 1, 2, 1):  # the second batch is delivered twice
+        add_listener_days(wh, logs.where(f"line_no % 3 = {part}"))
+    played = {}
+    for day, user in logs.where("page = 'NextSong' AND userId <> ''").selectExpr("ts div 86400000 AS day", "userId").distinct().collect():
+        if day is not None:
+            played.setdefault(datetime.date(1970, 1, 1) + datetime.timedelta(day), set()).add(user)
+    got = {(r.day, r.days): r.listeners for r in active_listeners(wh.read("listener_days")).collect()}
+    assert got.keys() == {(day, n) for day in played for n in (1, 7, 28)}
+    for (day, n), listeners in got.items():
+        exact = len(set().union(*(played.get(day - datetime.timedelta(i), set()) for i in range(n))))
+        assert abs(listeners - exact) <= 0.03 * exact
