@@ -17,7 +17,7 @@ from playmart.sources.scratch import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WINDOWS_PER_BLOCK = 100_000  # broadcast at once
+MOST_BROADCAST = 100_000_000  # bytes of a table of words or windows up to which it is broadcast
 
 
 def words(text: Column) -> Column:
@@ -26,8 +26,9 @@ def words(text: Column) -> Column:
 
 
 def item_windows(items: DataFrame, item_id: str, text: str, window: int) -> DataFrame:
-    """``window`` (distinct runs of words) and ``items``, the ids that hold it.
-    An item shorter than a window is one window; one without words has none."""
+    """``item`` and ``window``, each run of ``window`` consecutive words of an
+    item, repeats left out. An item shorter than a window is one window; one
+    without words has none."""
     length = F.least(F.size("words"), F.lit(window))
     starts = F.sequence(F.lit(1), F.size("words") - length + 1)
     return (
@@ -35,40 +36,60 @@ def item_windows(items: DataFrame, item_id: str, text: str, window: int) -> Data
         .where(F.size("words") > 0)
         .select("item", "words", length.alias("length"), F.explode(starts).alias("start"))
         .select("item", F.expr("slice(words, start, length)").alias("window"))
-        .groupBy("window")
-        .agg(F.collect_set("item").alias("items"))
+        .distinct()
     )
 
 
-def _blocks(df: DataFrame, by: str) -> list[DataFrame]:
-    """``df`` in parts of about ``WINDOWS_PER_BLOCK`` rows, each small enough to broadcast."""
-    n = df.count() // WINDOWS_PER_BLOCK + 1
-    return [df.where(F.pmod(F.xxhash64(by), F.lit(n)) == i) for i in range(n)]
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    whole, *rest = parts
-    for part in rest:
-        whole = whole.unionByName(part)
-    return whole
+def _small(df: DataFrame, text: Column) -> bool:
+    """Whether a table whose rows hold ``text`` and little else may be broadcast."""
+    return (df.agg(F.sum(F.octet_length(text) + 100)).first()[0] or 0) <= MOST_BROADCAST
 
 
 def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """Adds ``word``, the window's word with the fewest uses in all documents
     (ties: the first in byte order), and ``place``, its first place from 1.
 
-    ``docs`` has ``words``; only words of the windows are counted."""
+    ``docs`` has ``words``; they are read once. Words that no window holds stay
+    out of the count if the windows' words can be broadcast, and else are
+    counted within each task before they are shuffled."""
     vocabulary = materialize(windows.select(F.explode("window").alias("word")).distinct(), "benchmark-words")
     spoken = docs.select(F.explode("words").alias("word"))
-    uses = _union([spoken.join(F.broadcast(x), "word", "left_semi") for x in _blocks(vocabulary, "word")])
-    uses = vocabulary.join(uses.groupBy("word").count(), "word", "left").select("word", F.coalesce("count", F.lit(0)).alias("uses"))
+    if _small(vocabulary, F.col("word")):
+        spoken = spoken.join(F.broadcast(vocabulary), "word", "left_semi")
+    uses = spoken.groupBy("word").count()
+    uses = vocabulary.join(uses, "word", "left").select("word", F.coalesce("count", F.lit(0)).alias("uses"))
     rarest = (
-        windows.select("window", F.explode("window").alias("word"))
+        windows.select("number", F.explode("window").alias("word"))
         .join(uses, "word")
-        .groupBy("window")
+        .groupBy("number")
         .agg(F.min(F.struct("uses", "word"))["word"].alias("word"))
     )
-    return windows.join(rarest, "window").withColumn("place", F.array_position("window", F.col("word")).cast("int"))
+    return windows.join(rarest, "number").withColumn("place", F.array_position("window", F.col("word")).cast("int"))
+
+
+def occurrences(docs: DataFrame, prefixes: DataFrame, window: int) -> DataFrame:
+    """Where windows lie in documents: id, key, ``start`` and ``end`` (words,
+    from 1) and the window's ``number``, from one pass over ``docs``.
+
+    If the windows are too many to be broadcast, the places of their rarest
+    words are shuffled to them, each with the words around it."""
+    used = docs.select("id", "key", "words", F.posexplode("words").alias("at", "word")).withColumn("before", F.lit(0))
+    if _small(prefixes, F.array_join("window", " ")):
+        prefixes = F.broadcast(prefixes)
+    else:
+        rare = materialize(prefixes.select("word").distinct(), "prefix-words")
+        used = used.join(F.broadcast(rare) if _small(rare, F.col("word")) else rare, "word", "left_semi")
+        before = F.greatest(F.col("at") + 1 - window, F.lit(0))
+        around = F.slice("words", before + 1, F.lit(2 * window))
+        used = used.select("id", "key", "word", (F.col("at") - before).alias("at"), around.alias("words"), before.alias("before"))
+    first = F.col("at") + 2 - F.col("place")
+    length = F.size("window")
+    return (
+        used.join(prefixes, "word")
+        .where((first >= 1) & (first + length <= F.size("words") + 1))
+        .where(F.slice("words", first, length) == F.col("window"))
+        .select("id", "key", (F.col("before") + first).alias("start"), (F.col("before") + first + length).alias("end"), "number")
+    )
 
 
 def find_contamination(
@@ -89,24 +110,15 @@ def find_contamination(
     clean. Items with a NULL id are matched but not listed. Repeated rows of
     either table change nothing. Other columns are ignored.
 
-    Windows are broadcast in blocks of bounded size, each block against all
-    documents, however large the benchmark is.
+    The documents are read a fixed number of times, however large the benchmark is.
     """
     content, key = F.col(f"`{text}`"), F.col(f"`{doc_id}`")
     read = docs.select(key.alias("id"), row_key(key, content).alias("key"), words(content).alias("words"))
-    windows = materialize(item_windows(benchmark, item_id, item_text, window), "benchmark-windows")
+    held = materialize(item_windows(benchmark, item_id, item_text, window), "benchmark-windows")
+    windows = held.select("window").distinct().withColumn("number", F.monotonically_increasing_id())
+    windows = materialize(windows, "different-windows")
     prefixes = materialize(rarest_words(windows, read), "window-prefixes")
-
-    used = read.select("id", "key", "words", F.posexplode("words").alias("at", "word"))
-    first = F.col("at") + 2 - F.col("place")
-    hits = _union([
-        used.join(F.broadcast(block), "word")
-        .where((first >= 1) & (first + F.size("window") <= F.size("words") + 1))
-        .where(F.slice("words", first, F.size("window")) == F.col("window"))
-        .select("id", "key", first.alias("start"), (first + F.size("window")).alias("end"), "items")
-        for block in _blocks(prefixes, "window")
-    ])
-    found = materialize(hits, "benchmark-hits")
+    found = materialize(occurrences(read, prefixes, window), "benchmark-hits")
 
     # words covered by overlapping windows count once
     earlier = Window.partitionBy("id", "key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -119,7 +131,11 @@ def find_contamination(
         .agg(F.sum("new").alias("n_hit"))
     )
     named = (
-        found.select("id", "key", F.explode("items").alias("item"))
+        found.select("id", "key", "number").distinct()
+        .join(windows, "number")
+        .join(held, "window")
+        .select("id", "key", "item")
+        .distinct()
         .groupBy("id", "key")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )

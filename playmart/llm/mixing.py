@@ -12,6 +12,7 @@ from playmart.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BUCKETS = 1 << 11
+MOST_BROADCAST = 50_000_000  # bytes of the table of sources up to which it is broadcast
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
@@ -64,9 +65,11 @@ def mix_sources(
 
     A source whose target is ``r`` times its size takes every document
     ``floor(r)`` times for certain. The rest of the target comes from Pareto
-    sampling with inclusion probability ``r - floor(r)``: documents are ranked
-    by their random odds over their inclusion odds and taken in this order
-    until the missing words are reached, to within half a document.
+    sampling: documents are ranked by their random odds over their inclusion
+    odds and taken in this order until the missing words are reached, to within
+    half a document. Inclusion odds are those of ``r - floor(r)``, times the
+    document's size over the mean size in its source: of two documents, the one
+    with more context for its words is more likely to come once more.
 
     Returns the id, ``source``, ``size`` (words), ``source_size``, ``target``,
     ``copies``, ``taken`` (``copies`` times ``size``) and ``row_key``, a hash of
@@ -84,36 +87,40 @@ def mix_sources(
         ),
         "document-sizes",
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = materialize(
+        sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean")), "source-sizes"
+    )
+    # one row per source: documents stay where they are as long as that is little
+    name_bytes = totals.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 100)).first()[0] or 0
+    small = F.broadcast if name_bytes <= MOST_BROADCAST else lambda rows: rows
     repeats = F.round(F.least(F.lit(float(max_repeats)), F.col("target") / F.col("source_size")), 9)
     targets = source_targets(totals, weights, max_repeats).select(
         "*", F.when(F.col("source_size") > 0, repeats).otherwise(0.0).alias("repeats")
-    ).select(
-        F.col("source").alias("name"), "source_size", "target", F.floor("repeats").alias("certain"),
+    ).join(totals.select(F.col("source").alias("name"), "mean"), F.col("source").eqNullSafe(F.col("name"))).select(
+        "name", "source_size", "target", "mean", F.floor("repeats").alias("certain"),
         (F.col("repeats") - F.floor("repeats")).alias("chance"),
     )
+    targets = small(materialize(targets, "source-targets"))
 
     draw = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
-    odds = draw / (1 - draw)
+    inclusion = F.col("chance") / (1 - F.col("chance")) * F.col("size") / F.col("mean")
+    rank = F.when((F.col("chance") > 0) & (F.col("size") > 0), draw / (1 - draw) / inclusion)
     ranked = sized.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
         "id", "key", "size", "source", "source_size", "target", "certain",
-        (F.col("chance") * F.col("source_size")).alias("missing"),
-        F.when(F.col("chance") > 0, odds * (1 - F.col("chance")) / F.col("chance")).alias("rank"),
-        # the odds of one source's documents are equal, so their draws fall in the order of their ranks
-        (draw * RANK_BUCKETS).cast("int").alias("bucket"),
-    )
+        (F.col("chance") * F.col("source_size")).alias("missing"), rank.alias("rank"),
+    ).withColumn("bucket", (F.col("rank") / (1 + F.col("rank")) * RANK_BUCKETS).cast("int"))
 
     # the words before each bucket show which one of a source's buckets holds the cut
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
-        ranked.where("missing > 0")
+        ranked.where("missing > 0 and rank is not null")
         .groupBy("source", "bucket", "missing")
         .agg(F.sum("size").alias("words"))
         .withColumn("ahead", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
         .where("ahead < missing and ahead + words >= missing")
         .select(F.col("source").alias("name"), F.col("bucket").alias("cut"), "ahead")
     )
-    placed = ranked.join(cuts, F.col("source").eqNullSafe(F.col("name")), "left")
+    placed = ranked.join(small(cuts), F.col("source").eqNullSafe(F.col("name")), "left")
     at_cut = F.coalesce(F.col("bucket") == F.col("cut"), F.lit(False))
     up_to_here = Window.partitionBy("source").orderBy("rank", "key").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("ahead") + F.sum("size").over(up_to_here) - F.col("size") / 2

@@ -19,7 +19,6 @@ SIZE = 32  # numbers in a word vector
 ENTRIES = 8  # of them that aren't 0 in an index vector
 REACH = 2  # words on each side that make a word's context
 HIDDEN = 32
-PARTS = 16  # tasks that gather context vectors
 _TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[^\sa-z0-9\x80-\xff]+")
 _BLOCK = 50_000  # words pooled at a time
 
@@ -39,13 +38,47 @@ def word_buckets(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(crc32, tokens), np.uint32, len(tokens)) % BUCKETS
 
 
-def add_contexts(contexts: np.ndarray, index: np.ndarray, words: np.ndarray) -> None:
-    """Adds to each word's vector the index vectors of the words around it."""
-    for start in range(0, len(words), _BLOCK):
-        block = words[start : start + _BLOCK]
+def add_contexts(contexts: np.ndarray, index: np.ndarray, texts: list[np.ndarray]) -> None:
+    """Adds to each word's vector the index vectors of the words around it in
+    its text. ``contexts`` and ``index`` have a column per bucket; ``index`` ends
+    with one of zeros, which stands between texts."""
+    apart = np.full(REACH, BUCKETS, np.uint32)
+    words = np.concatenate([x for text in texts for x in (text, apart)])
+    for total, numbers in zip(contexts, index):
+        own = numbers[words]
+        near = np.zeros_like(own)
         for step in range(1, REACH + 1):
-            np.add.at(contexts, block[step:], index[block[:-step]])
-            np.add.at(contexts, block[:-step], index[block[step:]])
+            near[step:] += own[:-step]
+            near[:-step] += own[step:]
+        total += np.bincount(words, near, BUCKETS + 1)[:BUCKETS]
+
+
+def gather_contexts(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """Each bucket's context vector over all texts, scaled to length 1. Tasks
+    add up arrays of fixed size, which are added in a tree. Sums are of whole
+    numbers, so they don't depend on the order."""
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = np.hstack([index_vectors().T, np.zeros((SIZE, 1))])
+        contexts, waiting, size = np.zeros((SIZE, BUCKETS)), [], 0
+        for batch in batches:
+            for value in batch["text"]:
+                words = word_buckets(value)
+                for start in range(0, len(words), _BLOCK):
+                    # the few pairs across the blocks of a long text are left out
+                    waiting.append(words[start : start + _BLOCK])
+                    size += len(waiting[-1])
+                    if size >= _BLOCK:
+                        add_contexts(contexts, index, waiting)
+                        waiting, size = [], 0
+        if waiting:
+            add_contexts(contexts, index, waiting)
+        yield pd.DataFrame({"contexts": [contexts.tobytes()]})
+
+    parts = docs.select(F.col(f"`{text}`").cast("binary").alias("text")).mapInPandas(gather, "contexts binary")
+    arrays = parts.rdd.map(lambda row: np.frombuffer(row[0]).reshape(SIZE, BUCKETS))
+    contexts = arrays.treeReduce(np.add, depth=4).T if arrays.getNumPartitions() else np.zeros((BUCKETS, SIZE))
+    return (contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1e-6)).astype(np.float32)
 
 
 def pool(words: np.ndarray, index: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -130,8 +163,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, doc_id: st
 
     ``labels`` has the id and ``quality`` (1 is good). At most ``max_rows``
     labelled rows are used, those with the lowest hash of their id; this
-    bounds the sample, whatever the number of labels. Word vectors come from
-    the same texts. Rows with a NULL id or label teach nothing."""
+    bounds the sample, whatever the number of labels. Word vectors need no
+    labels and come from all texts. Rows with a NULL id or label teach nothing."""
     chosen = (
         labels.select(F.col(f"`{doc_id}`").alias("id"), F.col("quality").cast("double").alias("good"))
         .where((fold(F.col("id")) != 0) & F.col("good").isNotNull())
@@ -144,30 +177,15 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, doc_id: st
         .select("text", "good")
     )
 
-    @F.pandas_udf("array<int>")
-    def buckets(texts: pd.Series) -> pd.Series:
-        return pd.Series([word_buckets(x) for x in texts])
-
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, contexts = index_vectors(), np.zeros((BUCKETS, SIZE), np.float32)
-        for batch in batches:
-            for words in batch["words"]:
-                add_contexts(contexts, index, words)
-        yield pd.DataFrame({"contexts": [contexts.tobytes()]})
-
-    words = sample.select(buckets("text").alias("words"), "good").repartition(PARTS).checkpoint()
-    contexts = np.zeros((BUCKETS, SIZE), np.float32)
-    for row in words.select("words").mapInPandas(gather, "contexts binary").toLocalIterator():
-        contexts += np.frombuffer(row["contexts"], np.float32).reshape(contexts.shape)
-    contexts /= np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1e-6)
+    contexts = gather_contexts(docs, text)
     shared = docs.sparkSession.sparkContext.broadcast(contexts)
 
     @F.pandas_udf("array<double>")
-    def pooled(words: pd.Series) -> pd.Series:
+    def pooled(texts: pd.Series) -> pd.Series:
         index = index_vectors()
-        return pd.Series([pool(x, index, shared.value) for x in words])
+        return pd.Series([pool(word_buckets(x), index, shared.value) for x in texts])
 
-    rows = words.select(pooled("words").alias("x"), "good").toPandas()
+    rows = sample.select(pooled("text").alias("x"), "good").toPandas()
     features = np.stack(rows["x"]) if len(rows) else np.zeros((0, 2 * SIZE + 1))
     good = (rows["good"].to_numpy(float) > 0.5).astype(float)
     order = np.lexsort([good, *features.T])  # rows arrive in no fixed order; reruns give the same model

@@ -59,7 +59,7 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
 def place_in_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of each document, and its shard if there were one more."""
     placed = sharding.assign_shards(read_table(spark, folder, "documents"), SHARDS)
-    return placed.withColumn("law", F.lit("key"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_to_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How often a training mix with weighted sources takes each document."""
-    return mixing.mix_sources(read_table(spark, folder, "documents"), weights=(5, 2, 1), max_repeats=3)
+    mix = mixing.mix_sources(read_table(spark, folder, "documents"), weights=(5, 2, 1), max_repeats=3)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ only into that child, and everything below the other children stays put.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,18 +78,21 @@ def shard_of(key: Column, tree: Node) -> Column:
     return shard.otherwise(shard_of(key, last))
 
 
-def assign_shards(docs: DataFrame, tree: Node, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def assign_shards(
+    docs: DataFrame, tree: Node, doc_id: str = "doc_id", text: str = "text", keep: Sequence[str] = ()
+) -> DataFrame:
     """The shard of each document and its place in the shard.
 
     Returns the id, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``,
     ``shard``, ``slot`` (gapless from 0 in each shard) and ``grown_shard``, the
     shard if the tree had one more. One row comes out per row of ``docs``.
     Rows with equal ids share a shard, as do all with a NULL id; a NULL text
-    has size 1 and the checksum of an empty one. Other columns are ignored.
+    has size 1 and the checksum of an empty one. Columns in ``keep`` follow,
+    with ``kept_`` before a name that is taken; others are ignored.
 
-    Slots need no sort of a whole shard: each shard is cut into blocks by a
-    hash of the id, rows are numbered in their block, and the blocks' row
-    counts give where each one starts.
+    Slots need no sort of a whole shard: each shard is dealt into random
+    blocks, rows are numbered in their block, and the blocks' row counts give
+    where each one starts. Copies of a document thus lie apart.
     """
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     key = F.col(f"`{doc_id}`")
@@ -99,21 +103,25 @@ def assign_shards(docs: DataFrame, tree: Node, doc_id: str = "doc_id", text: str
             F.crc32(content.cast("binary")).alias("text_crc32"),
             shard_of(key, tree).alias("shard"),
             shard_of(key, add_shard(tree)).alias("grown_shard"),
+            F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept") if keep else F.lit(None).alias("kept"),
+            F.xxhash64(F.monotonically_increasing_id()).alias("order"),
         ),
         "sharded",
     )
     blocks = placed.count() // ROWS_PER_BLOCK + 1
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("id", "text_crc32", F.lit("block")), F.lit(blocks)))
+    placed = placed.withColumn("block", F.pmod("order", F.lit(blocks)))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("shard", "block").count().select(
         "shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")
     )
-    place = F.row_number().over(Window.partitionBy("shard", "block").orderBy("id", "text_crc32", "size"))
+    place = F.row_number().over(Window.partitionBy("shard", "block").orderBy("order"))
+    own = {doc_id, "size", "text_crc32", "shard", "slot", "grown_shard"}
     return (
         placed.withColumn("place", place)
         .join(starts, ["shard", "block"])
         .select(
             F.col("id").alias(doc_id), "size", "text_crc32", "shard",
             (F.col("start") + F.col("place") - 1).alias("slot"), "grown_shard",
+            *[F.col("kept")[c].alias(f"kept_{c}" if c in own else c) for c in keep],
         )
     )

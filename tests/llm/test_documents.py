@@ -101,9 +101,9 @@ ITEMS = [
 ]
 
 
-@pytest.mark.parametrize("per_block", [100_000, 5])
-def test_contamination_matches_every_place(spark, docs, monkeypatch, per_block):
-    monkeypatch.setattr(decontamination, "WINDOWS_PER_BLOCK", per_block)
+@pytest.mark.parametrize("most", [100_000_000, 1_500, 0])
+def test_contamination_matches_every_place(spark, docs, monkeypatch, most):
+    monkeypatch.setattr(decontamination, "MOST_BROADCAST", most)
     items = spark.createDataFrame([(*x, "clash") for x in ITEMS], "item_id long, text string, word string")
     found = decontamination.find_contamination(docs, items, window=WINDOW).orderBy("doc_id").collect()
     got = [(r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in found]
@@ -155,6 +155,24 @@ def test_mix_reaches_targets(spark):
     assert dict(zip(again["doc_id"], again["copies"])) == dict(zip(mix["doc_id"], mix["copies"]))
 
 
+def test_longer_documents_are_more_likely_to_come_again(spark, monkeypatch):
+    rows = [(i, " ".join(["w"] * (5 if i % 2 else 20)), "ab"[i % 4 > 1]) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs, weights=(3, 1)).toPandas()
+    part = mix[mix["source"] == "b"]  # takes half of its words, and no document for certain
+    chance = part.groupby("size")["copies"].mean()
+    # drawn in order of odds(u) / size: plain simulation of the same rule
+    random = np.random.default_rng(1).random(200_000)
+    sizes = np.tile([5, 20], 100_000)
+    order = np.argsort(random / (1 - random) / sizes)
+    taken = order[np.cumsum(sizes[order]) <= sizes.sum() / 2]
+    expected = [np.mean(np.isin(np.flatnonzero(sizes == n), taken)) for n in (5, 20)]
+    assert chance.loc[[5, 20]].to_numpy() == pytest.approx(expected, abs=0.03) and chance[20] > 1.5 * chance[5]
+    monkeypatch.setattr(mixing, "MOST_BROADCAST", 0)
+    again = mixing.mix_sources(docs, weights=(3, 1)).toPandas()
+    assert dict(zip(again["doc_id"], again["copies"])) == dict(zip(mix["doc_id"], mix["copies"]))
+
+
 def test_mix_of_odd_rows_and_empty_tables(spark, odd):
     mix = mixing.mix_sources(odd).collect()
     assert len(mix) == len(TEXTS) + 4 and all(r.taken <= 3 * r["size"] for r in mix)
