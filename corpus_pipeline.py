@@ -60,8 +60,8 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def assign_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The shard and slot of every document of the mix."""
-    return assign_shards(docs, SHARDS)
+    """Every document of the mix, with its shard and slot."""
+    return assign_shards(docs, SHARDS, keep=[c for c in docs.columns if c != "doc_id"])
 
 
 STAGES = [
