@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.functions import calendar_columns
@@ -99,9 +99,11 @@ def new_songplays(songplays: DataFrame, events: DataFrame, matches: DataFrame) -
     """Fact rows for every ``(start_time, user_id)`` of the batch absent from
     ``songplays``: the key's first event, with its song resolved. Stored rows
     are never back-filled."""
-    # deduplicated once, then read by both the probe resolution and the join back
-    fresh = materialize(fresh_first_events(songplays, events), "fresh-plays")
-    return songplay_rows(resolve_bounded(fresh, matches))
+    # deduplicated and measured in one job, then read by both the probe resolution and the join back
+    measured = Observation()
+    fresh = fresh_first_events(songplays, events).observe(measured, _song_bytes().alias("bytes"))
+    fresh = materialize(fresh, "fresh-plays")
+    return songplay_rows(resolve_bounded(fresh, matches, size=measured.get["bytes"] or 0))
 
 
 MAX_BROADCAST_BYTES = 100_000_000
@@ -110,13 +112,18 @@ MAX_POPULAR = 1000
 """Songs with more than one in this many plays, so at most this many songs, stay out of that shuffle."""
 
 
+def _song_bytes() -> Column:
+    return F.sum(F.coalesce(F.octet_length("song"), F.lit(0)) + F.coalesce(F.octet_length("artist"), F.lit(0)) + 100)
+
+
 def probe_bytes(events: DataFrame) -> int:
     """About how much memory the songs named by ``events`` take, repeats included."""
-    text = F.coalesce(F.octet_length("song"), F.lit(0)) + F.coalesce(F.octet_length("artist"), F.lit(0))
-    return events.agg(F.sum(text + 100)).first()[0] or 0
+    return events.agg(_song_bytes()).first()[0] or 0
 
 
-def resolve_bounded(events: DataFrame, matches: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def resolve_bounded(
+    events: DataFrame, matches: DataFrame, limit: int = MAX_BROADCAST_BYTES, size: int | None = None
+) -> DataFrame:
     """``events`` plus the ids of their songs, by a plan that keeps a very popular song from landing in
     one task and never shuffles the catalog for a small batch.
 
@@ -126,14 +133,15 @@ def resolve_bounded(events: DataFrame, matches: DataFrame, limit: int = MAX_BROA
     are broadcast back to the events. Above the limit the probes are resolved
     by shuffle; the most popular songs are broadcast back to their plays, and
     only the other plays are shuffled. Events that name no song stay out of
-    the joins. Matches without a ``duration`` are found by song and artist alone."""
+    the joins. Matches without a ``duration`` are found by song and artist
+    alone. ``size`` is what :func:`probe_bytes` gives, where known."""
     keys = [k for k, c in zip(PROBE_KEYS, MATCH_COLUMNS) if c in matches.columns]
     named = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
     others = events.where(~named)
     events = events.where(named)
     # the probe columns are renamed, as the probes come from ``events`` itself
     probes = events.groupBy(*[F.col(k).alias(f"_probe_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_plays"))
-    small = probe_bytes(events) <= limit
+    small = (probe_bytes(events) if size is None else size) <= limit
     if not small:
         probes = materialize(probes, "probes")
         small = probe_bytes(probes.select(*[F.col(f"_probe_{k}").alias(k) for k in keys])) <= limit

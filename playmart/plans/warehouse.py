@@ -232,7 +232,7 @@ def check_warehouse(wh: Warehouse) -> DataFrame:
     column_name, value (as text), n (rows). Empty when the warehouse holds."""
     parts = []
     for name in STAR_TABLES:
-        spec = self.spec(name)
+        spec = wh.spec(name)
         table = wh.read(name)
         dupes = check_unique(table.where(" AND ".join(f"`{k}` IS NOT NULL" for k in spec.key)), list(spec.key))
         parts.append(
@@ -244,20 +244,20 @@ def check_warehouse(wh: Warehouse) -> DataFrame:
                 "n",
             )
         )
-        for col in spec.columns:
-            if col.required:
-                parts.append(
-                    table.where(F.col(col.name).isNull())
-                    .agg(F.count(F.lit(1)).alias("n"))
-                    .where("n > 0")
-                    .select(
-                        F.lit(name).alias("table_name"),
-                        F.lit("not_null").alias("rule"),
-                        F.lit(col.name).alias("column_name"),
-                        F.lit(None).cast("string").alias("value"),
-                        "n",
-                    )
-                )
+        required = [c.name for c in spec.columns if c.required]
+        missing = F.array(*[F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("n")) for c in required])
+        parts.append(
+            table.agg(missing.alias("missing"))
+            .select(F.inline("missing"))
+            .where("n > 0")
+            .select(
+                F.lit(name).alias("table_name"),
+                F.lit("not_null").alias("rule"),
+                "column_name",
+                F.lit(None).cast("string").alias("value"),
+                "n",
+            )
+        )
         for ref in spec.references:
             orphans = check_foreign_key(table, ref.column, wh.read(ref.parent), ref.parent_column, name)
             parts.append(
