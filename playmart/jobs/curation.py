@@ -10,7 +10,7 @@ from playmart.operators.joins import join_song_catalog
 from playmart.plans import curation
 from playmart.plans.loads import load_catalog
 from playmart.plans.staging import loadable_songs, song_batch
-from playmart.plans.warehouse import fresh_warehouse
+from playmart.plans.warehouse import Warehouse, fresh_warehouse
 from playmart.sources.scratch import materialize
 from playmart.sources.tables import log_records, song_records, stored_tables
 
@@ -22,13 +22,36 @@ def suggest_catalog_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curation.suggest_matches(filter_next_song(log_records(spark, tables_dir)), catalog)
 
 
-def backfill_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored fact after the catalog has been loaded and its open plays
-    have been resolved."""
+def _with_loaded_catalog(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """A fresh warehouse with the stored facts and songs, and the batch's songs added."""
     wh = fresh_warehouse(spark)
     stored = stored_tables(spark, tables_dir)
     wh.import_tables({name: stored[name] for name in ("artists", "songs", "songplays")})
     load_catalog(wh, loadable_songs(materialize(song_batch(song_records(spark, tables_dir)), "song-batch")))
+    return wh
+
+
+def merge_duplicate_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The songs that the loaded catalog holds twice, merged into one each."""
+    return curation.merge_duplicate_songs(_with_loaded_catalog(spark, tables_dir))
+
+
+MERGE_DUPLICATE_SONGS_SQL = f"""
+WITH catalog AS (
+  SELECT song_id, min(song_id) OVER (PARTITION BY title, name, duration) AS kept_song_id
+  FROM ({LOAD_SONGS_SQL}) s JOIN ({LOAD_ARTISTS_SQL}) a ON s.artist_id = a.artist_id
+  WHERE title IS NOT NULL AND name IS NOT NULL AND duration IS NOT NULL AND NOT isnan(duration)
+)
+SELECT c.song_id, kept_song_id, COUNT(p.song_id) AS plays
+FROM catalog c LEFT JOIN stored_songplays p ON c.song_id = p.song_id
+WHERE c.song_id <> kept_song_id GROUP BY c.song_id, kept_song_id
+"""
+
+
+def backfill_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fact after the catalog has been loaded and its open plays
+    have been resolved."""
+    wh = _with_loaded_catalog(spark, tables_dir)
     curation.backfill_songplays(wh)
     return wh.read("songplays")
 

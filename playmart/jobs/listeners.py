@@ -106,3 +106,25 @@ def active_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark)
     listeners.add_listener_days(wh, log_records(spark, tables_dir))
     return listeners.active_listeners(wh.read("listener_days"))
+
+
+def song_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which songs listeners break off, and how long each was heard."""
+    plays = filter_next_song(log_records(spark, tables_dir)).where(F.col("ts").isNotNull())
+    named = plays.select("file_path", "line_no", to_int32("userId").alias("user_id"), "ts", "song", "artist", "length")
+    return listeners.song_skips(named.where(F.col("user_id").isNotNull()))
+
+
+SONG_SKIPS_SQL = f"""
+WITH firsts AS (
+  SELECT CAST({USER_ID} AS BIGINT) AS user_id, ts, song, artist, length FROM log_records
+  WHERE page = 'NextSong' AND ts IS NOT NULL AND {USER_ID} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY CAST({USER_ID} AS BIGINT), ts ORDER BY file_path, line_no) = 1
+), followed AS (
+  SELECT *, (lead(ts) OVER (PARTITION BY user_id ORDER BY ts) - ts) / 1000 AS pause FROM firsts
+)
+SELECT song, artist, COUNT(*) AS plays, count_if(coalesce(pause < length, false)) AS skips,
+       SUM(least(length, coalesce(pause, length))) AS seconds
+FROM followed WHERE song IS NOT NULL AND artist IS NOT NULL AND length > 0 AND length < 'inf'::DOUBLE
+GROUP BY song, artist
+"""

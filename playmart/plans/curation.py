@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import PROBE_KEYS, join_song_catalog
+from playmart.operators.joins import MATCH_KEYS, PROBE_KEYS, best_match, join_song_catalog
 from playmart.plans.star import resolve_bounded, songplay_rows
 from playmart.plans.warehouse import Warehouse
 from playmart.sources.scratch import materialize, scratch_scope
@@ -85,32 +85,53 @@ def recordings_by_name(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _repair_songplays(wh: Warehouse, repairs: DataFrame) -> None:
+    """Give facts the ids in ``repairs`` (start_time, user_id, new_song_id,
+    new_artist_id). Only the dates that hold such facts are written again."""
+    # one value per day with a repaired fact
+    days = [r[0] for r in repairs.select(F.to_date("start_time")).distinct().collect()]
+    if days:
+        plays = wh.read_dates("songplays", days).join(repairs, ["start_time", "user_id"], "left")
+        mended = F.col("new_song_id").isNotNull()
+        for column in ("song_id", "artist_id"):
+            plays = plays.withColumn(column, F.when(mended, F.col(f"new_{column}")).otherwise(F.col(column)))
+        wh.overwrite_dates("songplays", materialize(songplay_rows(plays), "repaired-dates"))
+
+
 def backfill_songplays(wh: Warehouse) -> int:
     """Resolve stored plays without a ``song_id`` whose song the catalog holds
     by now, and return how many there were.
 
     The fact keeps no length, so only names that stand for a single recording
-    are used (:func:`recordings_by_name`). Only the dates that hold such plays
-    are written again; running it again finds nothing and writes nothing."""
+    are used (:func:`recordings_by_name`). Running it again finds nothing and
+    writes nothing."""
     recordings = recordings_by_name(join_song_catalog(wh.read("songs"), wh.read("artists")))
     open_plays = wh.read("songplays").where(F.col("song_id").isNull() & F.col("song").isNotNull() & F.col("artist").isNotNull())
     with scratch_scope(wh.spark):
         found = resolve_bounded(open_plays.select("start_time", "user_id", "song", "artist"), recordings)
-        repairs = materialize(
-            found.where(F.col("song_id").isNotNull()).select(
-                "start_time", "user_id", F.col("song_id").alias("_song_id"), F.col("artist_id").alias("_artist_id")
-            ),
-            "repaired-plays",
-        )
-        # one value per day with a repaired play
-        days = repairs.groupBy(F.to_date("start_time").alias("day")).count().collect()
-        if days:
-            plays = wh.read_dates("songplays", [r["day"] for r in days]).join(repairs, ["start_time", "user_id"], "left")
-            mended = F.col("_song_id").isNotNull()
-            whole = songplay_rows(
-                plays.withColumn("song_id", F.coalesce("_song_id", "song_id")).withColumn(
-                    "artist_id", F.when(mended, F.col("_artist_id")).otherwise(F.col("artist_id"))
-                )
-            )
-            wh.overwrite_dates("songplays", materialize(whole, "repaired-dates"))
-        return sum(r["count"] for r in days)
+        ids = [F.col(c).alias(f"new_{c}") for c in ("song_id", "artist_id")]
+        repairs = materialize(found.where(F.col("song_id").isNotNull()).select("start_time", "user_id", *ids), "repaired-plays")
+        _repair_songplays(wh, repairs)
+        return repairs.count()
+
+
+def merge_duplicate_songs(wh: Warehouse) -> DataFrame:
+    """Merge catalog songs that are one recording (equal title, artist name and
+    duration) into the one with the lowest song_id, and move their plays to it.
+
+    Returns one row per removed song: song_id, kept_song_id and plays, the
+    facts moved. Plays move before the songs go, so a merge that stops part way
+    is completed by the next one, and a second merge removes nothing."""
+    catalog = join_song_catalog(wh.read("songs"), wh.read("artists")).where(~F.isnan("duration"))
+    kept = best_match(catalog).withColumnsRenamed({"song_id": "new_song_id", "artist_id": "new_artist_id"})
+    doubles = catalog.join(kept, list(MATCH_KEYS)).where(F.col("song_id") != F.col("new_song_id"))
+    removed = materialize(doubles.select("song_id", "new_song_id", "new_artist_id"), "removed-songs")
+    moved = materialize(wh.read("songplays").select("start_time", "user_id", "song_id").join(removed, "song_id"), "moved-plays")
+    if not removed.isEmpty():
+        with scratch_scope(wh.spark):
+            _repair_songplays(wh, moved.drop("song_id"))
+            wh.replace("songs", wh.read("songs").join(removed, "song_id", "left_anti"))
+    plays = moved.groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
+    return removed.join(plays, "song_id", "left").select(
+        "song_id", F.col("new_song_id").alias("kept_song_id"), F.coalesce("plays", F.lit(0)).alias("plays")
+    )

@@ -7,7 +7,7 @@ import pytest
 from helpers import logs_df, log, song, songs_df, spark_rows, sort_key
 from playmart.jobs.curation import suggest_catalog_matches
 from playmart.jobs.loads import load_artists, load_songs
-from playmart.plans.curation import backfill_songplays, recordings_by_name, suggest_matches
+from playmart.plans.curation import backfill_songplays, merge_duplicate_songs, recordings_by_name, suggest_matches
 from playmart.plans.loads import load_batch
 from playmart.plans.warehouse import fresh_warehouse
 
@@ -102,3 +102,15 @@ def test_backfill_mends_open_plays_once_and_leaves_other_dates_alone(spark):
     other_day = {f for f in untouched if "start_date=1970-01-02" in f}
     assert other_day and other_day <= files()
     assert backfill_songplays(wh) == 0
+
+
+def test_merged_songs_keep_their_plays_and_merge_once(spark):
+    wh = fresh_warehouse(spark)
+    twins = [song("a", song_id="SO2"), song("b", song_id="SO3", title="Other"), song("c", song_id="SO4", duration=None)]
+    load_batch(wh, songs_df(spark, twins), logs_df(spark, [log("l", 1, 1000), log("l", 2, 2000, song="Other")]), "plays")
+    load_batch(wh, songs_df(spark, [song("d", artist_id="AR2")]), logs_df(spark, [log("m", 1, 3000)]), "plays")
+    assert [tuple(r) for r in merge_duplicate_songs(wh).collect()] == [("SO2", "SO1", 1)]
+    assert sorted(r.song_id for r in wh.read("songs").collect()) == ["SO1", "SO3", "SO4"]
+    plays = wh.read("songplays").orderBy("start_time").collect()
+    assert [(r.song_id, r.artist_id) for r in plays] == [("SO1", "AR2"), ("SO3", "AR1"), ("SO1", "AR2")]
+    assert merge_duplicate_songs(wh).count() == 0
