@@ -7,6 +7,10 @@ each is a pair of code words, one per half of the (randomly rotated) vector, so
 the filters that accept a vector are decoded from two short score lists. One
 code misses some pairs, more of them the more filters it has. Several codes with
 rotations of their own are used, as many as the wanted recall takes.
+
+Vectors that all point in similar directions, as text embeddings often do, would
+crowd into few caps. Filters are then laid around their mean instead of zero,
+where that takes fewer comparisons for the same recall.
 """
 
 from __future__ import annotations
@@ -19,13 +23,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from playmart.llm.components import connected_components
 from playmart.sources.scratch import materialize
 
 SIGNS = 128
 LEAST_SIZE = 16  # shorter vectors are filled up with zeros, which changes no cosine
-TRIALS = 1000  # random pairs on which a code is tried
+TRIALS = 1000  # pairs on which a code is tried, and vectors from which a center is found
+MOST_CODES = 40  # with which filters around a center are tried
 
 
 @dataclass(frozen=True)
@@ -90,11 +96,72 @@ def codes_needed(size: int, filters: Filters, threshold: float, missed: float) -
     return max(1, math.ceil(math.log(missed) / math.log(share)))
 
 
-def passed_filters(vector: np.ndarray, filters: Filters, threshold: float, missed: float) -> np.ndarray:
-    """The numbers of the filters that the unit vector ``vector`` passes, over all codes."""
-    vector = np.pad(vector, (0, max(0, LEAST_SIZE - len(vector))))
-    codes = range(codes_needed(len(vector), filters, threshold, missed))
-    return np.concatenate([_passed(vector, filters, i) + i * filters.words**2 for i in codes])
+def _padded(vector: np.ndarray) -> np.ndarray:
+    return np.pad(vector, (0, max(0, LEAST_SIZE - len(vector))))
+
+
+def passed_filters(vector: np.ndarray, filters: Filters, codes: int) -> np.ndarray:
+    """The numbers of the filters that the unit vector ``vector`` passes, over the first ``codes`` codes."""
+    vector = _padded(vector)
+    return np.concatenate([_passed(vector, filters, i) + i * filters.words**2 for i in range(codes)])
+
+
+@dataclass(frozen=True)
+class Search:
+    """Filters, and the center around which they are laid for vectors of its
+    length. Those of other lengths are searched around zero."""
+
+    filters: Filters
+    threshold: float
+    missed: float
+    center: np.ndarray | None = None
+    codes: int = 0  # around the center
+
+    @staticmethod
+    def for_vectors(sample: np.ndarray, rows: int, accepted: float, threshold: float, missed: float) -> "Search":
+        """The cheaper search for ``rows`` vectors like the unit vectors in
+        ``sample``: around their mean or around zero."""
+        plain = Search(Filters.for_rows(rows, accepted), threshold, missed)
+        if not len(sample) or np.sum(sample.mean(axis=0) ** 2) < 0.05:
+            return plain
+        moved = plain._around(sample.mean(axis=0), sample)
+        return moved if moved and moved.comparisons(sample, rows) < plain.comparisons(sample, rows) else plain
+
+    def _around(self, center: np.ndarray, sample: np.ndarray) -> "Search | None":
+        """This search around ``center``, with as many codes as find partners
+        made for the vectors in ``sample``; None if ``MOST_CODES`` don't."""
+        random = np.random.default_rng(sample.shape[1])
+        aside = random.normal(size=sample.shape)
+        aside -= np.sum(aside * sample, axis=1, keepdims=True) * sample
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        partners = self.threshold * sample + (1 - self.threshold**2) ** 0.5 * aside
+        lost = [(_padded(_unit(a - center)), _padded(_unit(b - center))) for a, b in zip(sample, partners)]
+        for code in range(MOST_CODES):
+            lost = [x for x in lost if not np.intersect1d(*(_passed(y, self.filters, code) for y in x)).size]
+            if len(lost) <= self.missed * len(sample):
+                return Search(self.filters, self.threshold, self.missed, center, code + 1)
+        return None
+
+    def passed(self, vector: np.ndarray) -> np.ndarray:
+        """The numbers of the filters that the unit vector ``vector`` passes."""
+        if self.center is not None and len(vector) == len(self.center):
+            return passed_filters(_unit(vector - self.center), self.filters, self.codes)
+        return passed_filters(vector, self.filters, codes_needed(max(len(vector), LEAST_SIZE), self.filters, self.threshold, self.missed))
+
+    def comparisons(self, sample: np.ndarray, rows: int) -> float:
+        """About how many filters ``rows`` vectors like those in ``sample`` pass
+        together, and how many pairs meet in them."""
+        passed = np.concatenate([self.passed(x) for x in sample])
+        met = np.unique(passed, return_counts=True)[1].astype(float)
+        more = rows / len(sample)
+        return more * len(passed) + more**2 * (met * (met - 1) / 2).sum()
+
+
+def _unit(vector: np.ndarray) -> np.ndarray:
+    """``vector`` at length 1, however small or large its numbers are."""
+    vector = np.asarray(vector, np.float64)
+    vector = vector / (np.abs(vector).max() or 1.0)
+    return vector / (np.linalg.norm(vector) or 1.0)
 
 
 def sign_sketch(vector: np.ndarray) -> list[int]:
@@ -137,10 +204,11 @@ def near_vectors(
     (whether the row has this id). Vectors that are NULL or zero or hold a NULL
     or non-finite number, and those with a NULL label or id, link with nothing;
     vectors of different lengths aren't compared. Equal vectors are searched as
-    one. Each found pair is verified in double precision, so no link is wrong.
+    one; an id given to several vectors has the links of all of them. Each found pair is verified in double precision, so no link is wrong.
     A pair at the threshold is missed with a probability of at most about
     ``missed``, whatever the number of rows, and a closer one more rarely.
-    ``accepted`` is the mean number of filters per vector and code. Other
+    ``accepted`` is the mean number of filters per vector and code. Where the
+    filters are laid is decided on ``TRIALS`` vectors; all are searched. Other
     columns are ignored.
     """
     numbers = F.col(f"`{embedding}`").cast("array<double>")
@@ -154,12 +222,16 @@ def near_vectors(
     distinct = materialize(
         rows.where("value is not null").groupBy("value").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors"
     )
-    filters = Filters.for_rows(distinct.count(), accepted)
+    length = F.size("value.vector")
+    common = distinct.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
+    tried = distinct.where(length == (common["length"] if common else 0)).orderBy(F.xxhash64("id"), "id").limit(TRIALS)
+    sample = np.array([_unit(r.vector) for r in tried.select("value.vector").collect()])
+    search = Search.for_vectors(sample, distinct.count(), accepted, threshold, missed)
 
     @F.pandas_udf("filters array<long>, signs array<long>")
     def decode(batch: pd.Series) -> pd.DataFrame:
-        units = [(x := np.asarray(v, np.float64) / np.abs(v).max()) / np.linalg.norm(x) for v in batch]
-        return pd.DataFrame({"filters": [passed_filters(x, filters, threshold, missed) for x in units], "signs": [sign_sketch(x) for x in units]})
+        units = [_unit(v) for v in batch]
+        return pd.DataFrame({"filters": [search.passed(x) for x in units], "signs": [sign_sketch(x) for x in units]})
 
     caps = distinct.select(
         "id", F.xxhash64("value.label", F.size("value.vector")).alias("kind"), decode("value.vector").alias("found")
@@ -170,8 +242,14 @@ def near_vectors(
     apart = sum(F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in ("sign0", "sign1"))
     pairs = a.join(b, met & (apart <= most_signs(threshold))).select(F.col("a.id").alias("first"), F.col("b.id").alias("second")).distinct()
 
+    # squares of very small or large doubles would leave their range
+    vector, top = F.col("value.vector"), F.array_max(F.transform("value.vector", F.abs))
+    if vectors.schema[embedding].dataType.elementType == DoubleType():
+        vector = F.when(top.between(1e-100, 1e100), vector).otherwise(F.transform(vector, lambda x: x / top))
+
     def end(name: str) -> DataFrame:
-        return distinct.select(*(F.col(x).alias(f"{name}_{y}") for x, y in (("id", "id"), ("value", "value"), ("copies", "copies"))))
+        value = F.struct("value.label", vector.alias("vector"))
+        return distinct.select(F.col("id").alias(f"{name}_id"), value.alias(f"{name}_value"), F.col("copies").alias(f"{name}_copies"))
 
     one, two = F.col("first_value"), F.col("second_value")
     same_kind = (one["label"] == two["label"]) & (F.size(one["vector"]) == F.size(two["vector"]))
