@@ -8,6 +8,7 @@ from playmart.functions.time import (
     epoch_ms_to_local,
     epoch_ms_to_utc,
     iso_week,
+    wall_time,
     weekday_monday0,
     weekday_sunday0,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "nan_to_null",
     "normalize_nulls",
     "to_int32",
+    "wall_time",
     "weekday_monday0",
     "weekday_sunday0",
 ]

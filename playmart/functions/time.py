@@ -8,6 +8,8 @@ shift the result.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_time(at: datetime.datetime) -> Column:
+    """``at``, which has no zone, as a zone-less timestamp."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_ms_to_utc(ms: Column | str) -> Column:
     """Epoch milliseconds -> UTC wall time without zone, milliseconds kept.
 

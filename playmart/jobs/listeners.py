@@ -8,11 +8,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions import epoch_ms_to_utc, to_int32
+from playmart.functions import epoch_ms_to_utc, to_int32, wall_time
 from playmart.jobs.loads import LOAD_SONGPLAYS_PLAYS_SQL, seeded_warehouse
 from playmart.jobs.sql_parts import USER_ID
 from playmart.operators.filters import filter_next_song
-from playmart.plans import listeners, recommend
+from playmart.plans import churn, listeners, recommend
 from playmart.plans.loads import load_events
 from playmart.plans.staging import event_batch, loadable_events
 from playmart.plans.star import fresh_first_events
@@ -97,10 +97,19 @@ def recommend_songs(spark: SparkSession, tables_dir: str, until: datetime.dateti
     plays = filter_next_song(log_records(spark, tables_dir)).select(
         "file_path", "line_no", to_int32("userId").alias("user_id"), epoch_ms_to_utc("ts").alias("start_time"), "song", "artist"
     )
-    past = plays.where(F.col("start_time") < F.lit(until).cast("timestamp_ntz"))
+    past = plays.where(F.col("start_time") < wall_time(until))
     return recommend.recommend_songs(past.dropna().distinct())
 
 
+def predict_churn(spark: SparkSession, tables_dir: str, until: datetime.datetime = LAST_WEEK) -> DataFrame:
+    """How likely each listener is to play nothing in the week from ``until``
+    (UTC) on, learned from the plays before then."""
+    plays = filter_next_song(log_records(spark, tables_dir)).select(
+        "file_path", "line_no", to_int32("userId").alias("user_id"), epoch_ms_to_utc("ts").alias("start_time")
+    )
+    return churn.predict_churn(plays.dropna().distinct(), until)
+
+
 def active_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily, weekly and monthly active listeners, from stored sketches per day."""
     wh = fresh_warehouse(spark)

@@ -45,6 +45,12 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    hadoop_path, fs = _file_system(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as parquet to a fresh scratch folder and return it
     read back. The folder is deleted when the application ends."""
@@ -69,5 +75,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _open.scopes.remove(made)
         for path in made:
-            hadoop_path, fs = _file_system(spark, path)
-            fs.delete(hadoop_path, True)
+            delete_folder(spark, path)

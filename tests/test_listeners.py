@@ -1,5 +1,6 @@
 """Recommendations, subscription history and the outcomes of a load."""
 
+import bisect
 import datetime
 import os
 
@@ -8,6 +9,7 @@ import pytest
 from helpers import log, logs_df, songs_df, song, spark_rows
 from playmart.jobs import listeners as jobs
 from playmart.jobs.loads import plays_load
+from playmart.plans.churn import listeners_by_week, predict_churn
 from playmart.plans.listeners import active_listeners, add_listener_days, level_periods, update_level_history
 from playmart.plans.loads import load_batch
 from playmart.plans.recommend import recommend_songs
@@ -58,6 +60,56 @@ def test_listeners_without_company_get_what_is_left(spark):
     assert recommend_songs(spark.createDataFrame([], PLAYS)).count() == 0
 
 
+def right_pairs(scores, left):
+    """The share of pairs of one who left and one who stayed in which the first
+    has the higher score; equal scores are half right."""
+    gone, stayed = ([scores[u] for u in scores if (u in left) == side] for side in (True, False))
+    stayed.sort()
+    return sum(bisect.bisect_left(stayed, x) + bisect.bisect_right(stayed, x) for x in gone) / (2 * len(gone) * len(stayed))
+
+
+@pytest.mark.parametrize("weeks_earlier", [0, 1])
+def test_churn_ranks_listeners_and_meets_the_share_who_left(spark, data_root, weeks_earlier):
+    tables = os.path.join(data_root, "sf0.1")
+    until = jobs.LAST_WEEK - datetime.timedelta(weeks=weeks_earlier)
+    logs = spark.read.parquet(os.path.join(tables, "log_records.parquet")).where(
+        "page = 'NextSong' AND ts IS NOT NULL AND trim(userId) RLIKE '^[0-9]{1,9}$'"
+    )
+    split = int(until.replace(tzinfo=datetime.timezone.utc).timestamp() * 1000)
+    plays, stayed = {}, set()
+    for _, _, ts, user in logs.select("file_path", "line_no", "ts", "userId").distinct().collect():
+        if ts < split:
+            plays[int(user)] = plays.get(int(user), 0) + 1
+        elif ts < split + 7 * 86_400_000:
+            stayed.add(int(user))
+    churn = dict(map(tuple, jobs.predict_churn(spark, tables, until).collect()))
+    left = plays.keys() - stayed
+    assert churn.keys() == plays.keys() and all(0 <= x <= 1 for x in churn.values()) and len(left) > 100
+    assert right_pairs(churn, left) >= right_pairs({u: -n for u, n in plays.items()}, left) - 0.02
+    assert abs(sum(churn.values()) / len(churn) - len(left) / len(churn)) < 0.05
+
+
+def test_churn_with_little_to_learn_from(spark):
+    until, day = datetime.datetime(2024, 2, 5), datetime.timedelta(days=1)
+    schema = "user_id long, start_time timestamp_ntz"
+    of = lambda rows: dict(map(tuple, predict_churn(spark.createDataFrame(rows, schema), until).collect()))
+    assert of([]) == {} and of([(1, until), (2, until + day)]) == {}
+    assert of([(1, until - day), (2, until - 2 * day), (1, until)]) == {1: 0.5, 2: 0.5}
+    everyone_stays = of([(1, until - i * day) for i in range(1, 40)])
+    assert everyone_stays.keys() == {1} and everyone_stays[1] < 0.01
+
+
+def test_past_weeks_end_where_the_next_begins(spark):
+    until = datetime.datetime(2024, 2, 5)
+    moment = datetime.timedelta(milliseconds=1)
+    week = datetime.timedelta(days=7)
+    plays = [(1, until - 2 * week), (1, until - week), (2, until - week - moment), (3, until - moment)]
+    got = listeners_by_week(spark.createDataFrame(plays, "user_id long, start_time timestamp_ntz"), until, 1)
+    assert {(r.user_id, r.week): r.left for r in got.collect()} == {
+        (1, 0): None, (2, 0): None, (3, 0): None, (1, 1): 0.0, (2, 1): 1.0,
+    }
+
+
 def test_level_history_follows_late_facts_and_ignores_replays(spark):
     wh = fresh_warehouse(spark)
     update_level_history(wh)
