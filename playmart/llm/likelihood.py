@@ -29,6 +29,7 @@ DISCOUNT = 0.5
 COMMON = 2e-6  # share of all tokens that makes a word common: at most 1 / COMMON words are
 WHOLE, START, MIDDLE, END = range(4)  # where in a word a piece stands
 _WORDS = 5_000  # words scored at a time
+_STEP = 1_000  # letters of these words whose pieces are held at a time
 
 
 def lattice_pieces(ranks: dict[bytes, int]) -> list[bytes]:
@@ -60,58 +61,65 @@ class Lattice:
             order = np.argsort(keys)
             self.tables[size] = keys[order], ids[order]
 
-    def _edges(self, letters: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, int]]:
-        """The piece between each two places of each word, and where it stands.
+    def _edges(self, sums: np.ndarray, places: range, at_end: bool) -> dict[tuple[int, int], tuple[np.ndarray, int]]:
+        """The piece between each two places of each word, and where it stands,
+        for pieces that end (``at_end``) or start at one of ``places``.
         Places between which no word has a piece are left out."""
-        length = letters.shape[1]
-        sums, edges = _sums(letters), {}
+        length, edges = len(sums) - 1, {}
         for size, (keys, ids) in self.tables.items():
-            if size > length:
+            back = size if at_end else 0
+            first, last = max(0, places.start - back), min(places.stop - back, length - size + 1)
+            if first >= last:
                 continue
-            values = sums[size:] - sums[:-size] * np.uint64(pow(BASE, size, 1 << 64))
+            values = sums[first + size : last + size] - sums[first:last] * np.uint64(pow(BASE, size, 1 << 64))
             at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
             found = np.where(keys[at] == values, ids[at], self.n)
-            for i in np.flatnonzero((found < self.n).any(axis=1)).tolist():
-                j = i + size
+            for row in np.flatnonzero((found < self.n).any(axis=1)).tolist():
+                i, j = first + row, first + row + size
                 place = (WHOLE if j == length else START) if i == 0 else (END if j == length else MIDDLE)
-                edges[i, j] = found[i], place
+                edges[i, j] = found[row], place
         return edges
 
-    def _forward(self, edges: dict, words: int, length: int) -> np.ndarray:
-        total = np.full((length + 1, words), -np.inf)
+    def _forward(self, sums: np.ndarray) -> np.ndarray:
+        total = np.full(sums.shape, -np.inf)
         total[0] = 0
-        for j in range(1, length + 1):
-            ways = [total[i] + self.weights[edges[i, j][1], edges[i, j][0]] for i in (j - size for size in self.tables) if (i, j) in edges]
-            total[j] = np.logaddexp.reduce(ways, axis=0)
+        for start in range(1, len(sums), _STEP):
+            places = range(start, min(start + _STEP, len(sums)))
+            edges = self._edges(sums, places, at_end=True)
+            for j in places:
+                ways = [total[i] + self.weights[edges[i, j][1], edges[i, j][0]] for i in (j - size for size in self.tables) if (i, j) in edges]
+                total[j] = np.logaddexp.reduce(ways, axis=0)
         return total
 
     def score(self, words: list[bytes]) -> np.ndarray:
         """The natural logarithm of each word's summed probability."""
         scores = np.empty(len(words))
         for length, rows in _by_length(words):
-            letters = _letters(words, rows, length)
-            scores[rows] = self._forward(self._edges(letters), len(rows), length)[length]
+            scores[rows] = self._forward(_sums(_letters(words, rows, length)))[length]
         return scores
 
     def expect(self, words: list[bytes], counts: np.ndarray) -> None:
         """Adds to ``counts`` (4 places x pieces) how often each piece is expected in ``words``."""
         for length, rows in _by_length(words):
-            edges = self._edges(_letters(words, rows, length))
-            forward = self._forward(edges, len(rows), length)
+            sums = _sums(_letters(words, rows, length))
+            forward = self._forward(sums)
             back = np.full_like(forward, -np.inf)
             back[length] = -forward[length]
-            used, amounts = defaultdict(list), defaultdict(list)
-            for i in range(length - 1, -1, -1):
-                ways = []
-                for j in (i + size for size in self.tables):
-                    if (i, j) in edges:
-                        ids, place = edges[i, j]
-                        ways.append(self.weights[place, ids] + back[j])
-                        used[place].append(ids)
-                        amounts[place].append(np.exp(forward[i] + ways[-1]))
-                back[i] = np.logaddexp.reduce(ways, axis=0)
-            for place, ids in used.items():
-                counts[place] += np.bincount(np.concatenate(ids), np.concatenate(amounts[place]), self.n + 1)[: self.n]
+            for stop in range(length, 0, -_STEP):
+                places = range(max(0, stop - _STEP), stop)
+                edges = self._edges(sums, places, at_end=False)
+                used, amounts = defaultdict(list), defaultdict(list)
+                for i in reversed(places):
+                    ways = []
+                    for j in (i + size for size in self.tables):
+                        if (i, j) in edges:
+                            ids, place = edges[i, j]
+                            ways.append(self.weights[place, ids] + back[j])
+                            used[place].append(ids)
+                            amounts[place].append(np.exp(forward[i] + ways[-1]))
+                    back[i] = np.logaddexp.reduce(ways, axis=0)
+                for place, ids in used.items():
+                    counts[place] += np.bincount(np.concatenate(ids), np.concatenate(amounts[place]), self.n + 1)[: self.n]
 
 
 def _by_length(words: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:

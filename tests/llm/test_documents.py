@@ -5,6 +5,7 @@ import collections
 import hashlib
 import math
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -296,3 +297,20 @@ def test_lattice_sums_all_segmentations():
     counts = np.zeros((4, len(pieces)))
     lattice.expect(words, counts)
     assert counts[likelihood.WHOLE].sum() + counts[likelihood.END].sum() == pytest.approx(len(words))
+
+
+def test_memory_for_a_very_long_word_stays_small():
+    pieces = [*(bytes([i]) for i in range(256)), b"ab", b"abc"]
+    lattice = likelihood.Lattice(pieces, likelihood.starting_weights(len(pieces)))
+    word, counts = b"abc" * 30_000, np.zeros((4, len(pieces)))
+    tracemalloc.start()
+    score = lattice.score([word])[0]
+    lattice.expect([word], counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * len(word)
+    # each further "abc" costs the same
+    steps = np.diff(lattice.score([b"abc" * n for n in (400, 800, 1200)]))
+    assert steps[0] == pytest.approx(steps[1]) and score == pytest.approx(steps[0] * 75, rel=1e-3)
+    lengths = [len(x) for x in pieces]
+    assert (counts @ lengths).sum() == pytest.approx(len(word)), "the pieces of each segmentation make up the word"
