@@ -10,7 +10,6 @@ import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +56,12 @@ def predict_churn(plays: DataFrame, until: datetime.datetime, weeks: int = WEEKS
     now, before = listeners.where("week = 0"), listeners.where("week > 0")
     if before.isEmpty():
         return now.select("user_id", F.lit(0.5).alias("churn"))
-    features = VectorAssembler(inputCols=["rate", "pause"], outputCol="features")
+    known = ["rate", "pause"]
+    features = VectorAssembler(inputCols=known, outputCol="features")
     model = LogisticRegression(labelCol="left", maxIter=50).fit(features.transform(before))
+    # written as a column, the prediction takes the fitted weights along and not the model with its training data
+    odds = F.lit(model.intercept)
+    for column, weight in zip(known, model.coefficients):
+        odds = odds + F.col(column) * float(weight)
     # the last digits depend on the order in which tasks end
-    churn = F.round(vector_to_array("probability")[1], 6)
-    return model.transform(features.transform(now)).select("user_id", churn.alias("churn"))
+    return now.select("user_id", F.round(1 / (1 + F.exp(-odds)), 6).alias("churn"))

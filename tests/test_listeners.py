@@ -99,6 +99,14 @@ def test_churn_with_little_to_learn_from(spark):
     assert everyone_stays.keys() == {1} and everyone_stays[1] < 0.01
 
 
+def test_churn_is_a_column_without_the_model(spark):
+    until, day = datetime.datetime(2024, 2, 5), datetime.timedelta(days=1)
+    plays = [(user, until - i * user * day) for user in (1, 2, 9) for i in range(1, 5)]
+    churn = predict_churn(spark.createDataFrame(plays, "user_id long, start_time timestamp_ntz"), until)
+    assert "UDF" not in churn._jdf.queryExecution().optimizedPlan().toString()
+    assert churn.count() == 3
+
+
 def test_past_weeks_end_where_the_next_begins(spark):
     until = datetime.datetime(2024, 2, 5)
     moment = datetime.timedelta(milliseconds=1)
