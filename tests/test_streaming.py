@@ -12,7 +12,7 @@ from playmart.sources.scratch import materialize, scratch_scope
 from playmart.plans.loads import current_users, load_batch, note_users
 from playmart.plans.staging import event_batch, loadable_events
 from playmart.plans.warehouse import USER_CHANGES, fresh_warehouse, new_location
-from playmart.streaming.incremental import hourly_plays, incremental_file_load, load_log_stream
+from playmart.streaming.incremental import HOURLY_PARTITIONS, hourly_plays, incremental_file_load, load_log_stream
 
 DAY = 86_400_000
 T0 = 1_702_900_000_000
@@ -109,3 +109,13 @@ def test_scratch_scope_frees_only_what_it_made(spark):
         assert inner.count() == 5
         path = inner.inputFiles()[0].removeprefix("file://")
     assert before.count() == 3 and not os.path.exists(path)
+
+
+def test_hourly_state_takes_few_partitions(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_log_files(root, LOGS, ["log_data/d1.json"])
+    checkpoint, partitions = new_location(spark, "stream-test"), spark.conf.get("spark.sql.shuffle.partitions")
+    hourly_plays(spark, root, checkpoint, new_location(spark, "hourly-test"))
+    state = os.listdir(checkpoint.removeprefix("file:") + "/state/0")
+    assert 0 < len([x for x in state if x.isdigit()]) <= HOURLY_PARTITIONS < int(partitions)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
