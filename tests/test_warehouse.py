@@ -8,7 +8,7 @@ from playmart.jobs.loads import seeded_warehouse
 from playmart.jobs.warehouse import replace_staging
 from playmart.plans.loads import load_batch
 from playmart.plans.warehouse import Warehouse, check_warehouse, fresh_warehouse
-from playmart.sources.scratch import new_location
+from playmart.sources.scratch import new_location, scratch_scope
 from playmart.sources.tables import log_records, song_records
 from playmart.schema import DROP_ORDER, TABLES
 
@@ -81,3 +81,11 @@ def test_loaded_warehouse_keeps_keys_not_null_and_references(spark, tables_dir):
         assert check_warehouse(wh).count() == 0
         load_batch(wh, song_records(spark, tables_dir), log_records(spark, tables_dir), profile, on_violation="quarantine")
         assert check_warehouse(wh).count() == 0
+
+
+def test_a_warehouse_made_in_a_scratch_scope_goes_with_it(spark):
+    kept = fresh_warehouse(spark)
+    with scratch_scope(spark):
+        inner = fresh_warehouse(spark)
+        assert inner.exists("users")
+    assert kept.exists("users") and not spark.catalog.databaseExists(inner.database)
