@@ -4,7 +4,7 @@ a dict, as ``INSERT ... ON CONFLICT`` does, gives the same table."""
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from playmart.operators.keyed import first_per_key, insert_if_absent, last_per_key, upsert_columns
+from playmart.operators.keyed import first_per_key, insert_if_absent, insert_in_key_order, last_per_key, upsert_columns
 
 KEYS = st.integers(min_value=0, max_value=5)
 VALUES = st.one_of(st.none(), st.sampled_from(["free", "paid", "", "NaN"]))
@@ -73,3 +73,19 @@ def test_a_hot_key_is_one_row(spark):
     firsts = {r["k"]: r["v"] for r in first_per_key(df, ["k"], ["file_path", "line_no"], ["v"]).collect()}
     assert firsts[7] == "1"
     assert len(firsts) == 1 + len([i for i in range(1, 3001) if i % 3 == 0])
+
+
+@SETTINGS
+@given(target=TARGET, batch=BATCH, partitions=st.integers(min_value=1, max_value=5))
+def test_insert_in_key_order_adds_the_same_rows(spark, target, batch, partitions):
+    t, b = frames(spark, target, batch, partitions)
+    given = (t, b, ["k"], ["file_path", "line_no"], ["name", "level"])
+    in_order = insert_in_key_order(*given)
+    assert sorted(in_order.collect()) == sorted(insert_if_absent(*given).select(in_order.columns).collect())
+
+
+def test_insert_in_key_order_moves_rows_once(spark):
+    t, b = frames(spark, {1: ("a", "free")}, [(i, "b", "paid") for i in range(50)], 4)
+    rows = insert_in_key_order(t, b, ["k"], ["file_path", "line_no"], ["name", "level"])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and plan.count("Exchange rangepartitioning") == 1  # the other deals out the test's rows
