@@ -160,12 +160,16 @@ def resolve_bounded(
         joined = join_back(events, F.broadcast(hits), "left")
     else:
         resolved = materialize(probes.join(m, on, "left").select(*columns, "_plays"), "resolved-probes")
-        total = resolved.agg(F.sum("_plays")).first()[0] or 0
-        is_popular = F.col("_plays") * MAX_POPULAR > total
-        popular = F.broadcast(resolved.where(is_popular))
-        others_played = join_back(events, popular, "left_anti")
-        joined = join_back(events, popular, "inner").unionAll(
-            join_back(others_played, resolved.where(~is_popular), "left")
-        )
+        hits = resolved.where(F.col("song_id").isNotNull() | F.col("artist_id").isNotNull())
+        if probe_bytes(hits.select(*[F.col(f"_probe_{k}").alias(k) for k in keys])) <= limit:
+            joined = join_back(events, F.broadcast(hits), "left")
+        else:
+            total = resolved.agg(F.sum("_plays")).first()[0] or 0
+            is_popular = F.col("_plays") * MAX_POPULAR > total
+            popular = F.broadcast(resolved.where(is_popular))
+            others_played = join_back(events, popular, "left_anti")
+            joined = join_back(events, popular, "inner").unionAll(
+                join_back(others_played, resolved.where(~is_popular), "left")
+            )
     ids = [F.lit(None).cast(m.schema[c].dataType).alias(c) for c in ("song_id", "artist_id")]
     return joined.unionAll(others.select("*", *ids))

@@ -51,3 +51,15 @@ def test_broadcast_and_shuffle_paths_agree(spark):
     # the hit is kept out of the shuffle of the other plays
     assert "LeftAnti, BuildRight" in out.getvalue()
     assert small.where(F.col("k") < 300).select("song_id").distinct().count() == 1
+
+
+def test_few_hits_spare_the_plays_a_shuffle(spark):
+    matches = best_match(spark.createDataFrame(SONGS, CATALOG))
+    # made-up plays of many songs that the catalog doesn't hold
+    misses = [(2000 + i, f"Unknown {i}", "Nobody", 1.0) for i in range(50)]
+    plays = events(spark).union(spark.createDataFrame(misses, EVENTS))
+    resolved = resolve_bounded(plays, matches, limit=400)
+    plan = resolved._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" not in plan
+    expected = {r["k"]: r["song_id"] for r in resolve_song_ids(plays, matches).collect()}
+    assert {r["k"]: r["song_id"] for r in resolved.collect()} == expected
