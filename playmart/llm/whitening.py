@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from playmart.sources.scratch import materialize
 
 BLOCK = 4096  # vectors packed into one matrix
+MOST_PARTS = 256  # tasks that add up matrices, each ending in one array for the driver
 INNER_STEPS = 4
 MOST_STEPS = 500
 #: A residual counts as zero below this many units in the last place, per dimension.
@@ -146,8 +147,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sum(blocks: DataFrame, size: int, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``of`` over all matrices: within each task first, then in a
-    tree of tasks, so the driver gets few arrays at any number of vectors."""
+    """The sum of ``of`` over all matrices. Each task adds up its own, and their
+    number is bounded, so the driver gets few arrays at any number of vectors.
+    Nothing is shuffled, as there are many sums of little work each."""
 
     def partial(rows):
         total = None
@@ -156,7 +158,7 @@ def _sum(blocks: DataFrame, size: int, of: Callable[[np.ndarray], np.ndarray]) -
             total = part if total is None else total + part
         return [] if total is None else [total]
 
-    return blocks.rdd.mapPartitions(partial).treeReduce(np.add)
+    return blocks.coalesce(MOST_PARTS).rdd.mapPartitions(partial).reduce(np.add)
 
 
 def fit_whitening(vectors: DataFrame, vector: str = "vector", components: int = 8) -> Whitening | None:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,22 @@ def test_whitening_leaves_unusable_vectors_null(spark):
     assert whitening.identity_error(got) < 1e-10
 
 
+def test_whitening_adds_up_matrices_without_a_shuffle(spark):
+    blocks = spark.range(40).repartition(20).selectExpr("cast(id as double) as x").mapInArrow(
+        lambda batches: whitening._pack(pa.RecordBatch.from_arrays([pa.array([[x] for x in b.column(0).to_pylist()])], ["x"]) for b in batches),
+        "matrix binary",
+    ).localCheckpoint()
+    context = spark.sparkContext
+    context.setJobGroup("whitening-sum", "")
+    try:
+        assert whitening._sum(blocks, 1, lambda rows: rows.sum(axis=0)) == [780]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("whitening-sum")]
+    assert [len(job.stageIds) for job in jobs] == [1]
+
+
 def test_whitening_of_nothing_and_of_equal_vectors(spark):
     none = spark.createDataFrame([(None,)], "vector array<float>")
     assert whitening.fit_whitening(none) is None and whitening.fit_whitening(none.limit(0)) is None
