@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import LOG_SCHEMA, log, logs_df
 from playmart.operators.filters import stop_at_empty_record
+from playmart.sources import json as json_source
 from playmart.sources.scratch import new_location
 from playmart.schema import LOG_FIELDS, SONG_FIELDS, STAGING_EVENTS
 from playmart.sources.delimited import delimited_lines, read_delimited, write_delimited
@@ -43,6 +44,27 @@ def test_line_numbers_survive_split_files(spark):
     assert sorted(by_file["log_data/2024/01/b.json"]) == [(i, i) for i in range(1, 11)]
 
 
+def test_a_large_tree_is_read_part_by_part(spark, monkeypatch):
+    # made-up records: small files at several depths, one large one, and names that aren't to be read
+    line = lambda i: json.dumps({"ts": i})
+    files = {f"{'ab'[i % 2]}/[x]{i % 3}/f{i}.json": [line(i), "", line(-i)] for i in range(1, 25)}
+    files |= {"a/top.json": [line(0)], "large.json": [line(i) for i in range(2000)], "a/note.txt": ["no"], "_old/c/x.json": ["no"]}
+    root = write_files(files)
+    for name, value in {"FEW_FILES": 5, "PART_FILES": 6, "SMALL_FILE": 1000}.items():
+        monkeypatch.setattr(json_source, name, value)
+    _, parts = json_source.tree_parts(spark, root, 6)
+    below = lambda path: sum(len(names) for _, _, names in os.walk(path)) or 1
+    assert len(parts) > 1 and max(sum(below(p.removeprefix("file:")) for p in part) for part in parts) <= 6
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # many blocks per large file
+    try:
+        rows = {tuple(r) for r in read_log_lines(spark, root).select("file_path", "line_no", "ts").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    kept = {path: lines for path, lines in files.items() if path.endswith(".json") and not path.startswith("_")}
+    assert rows == {(path, i, json.loads(x)["ts"]) for path, lines in kept.items() for i, x in enumerate(lines, 1) if x}
+
+
 def test_empty_records_and_blank_lines_are_skipped_but_counted(spark):
     root = write_files({"x/f.json": ['{"ts": 1, "userId": "5"}', "{}", "", '{"ts": 4, "page": "Home"}']})
     rows = read_log_lines(spark, root).select("line_no", "ts", "userId", "page").orderBy("line_no").collect()
