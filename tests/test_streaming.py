@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from helpers import log, logs_df, song, songs_df
 from playmart.sources.scratch import materialize, scratch_scope
-from playmart.plans.loads import current_users, load_batch, note_users
+from playmart.plans.loads import batch_dates, current_users, load_batch, load_micro_batch, note_users
+from playmart.plans.star import stored_matches
 from playmart.plans.staging import event_batch, loadable_events
 from playmart.plans.warehouse import USER_CHANGES, fresh_warehouse, new_location
 from playmart.streaming.incremental import HOURLY_PARTITIONS, hourly_plays, incremental_file_load, load_log_stream
@@ -84,6 +85,30 @@ def test_a_stopped_stream_leaves_changes_that_the_next_load_merges(spark):
     assert not wh.exists(USER_CHANGES)
 
 
+def test_micro_batch_is_measured_once_and_loads_like_any_batch(spark, monkeypatch):
+    # made-up rows: a key that comes twice, one that is stored, a song of no catalog and a play without a song
+    logs = [*LOGS, log("log_data/d4.json", 1, T0), log("log_data/d4.json", 2, T0 + 9, song="None such"),
+            log("log_data/d4.json", 3, T0 + 9, level="paid"), log("log_data/d4.json", 4, T0 + 10, song=None, artist=None, length=None)]
+    tables = []
+    for most in (None, -1):  # the light way, and the way for large batches
+        wh = fresh_warehouse(spark)
+        load_batch(wh, songs_df(spark, SONGS), logs_df(spark, LOGS[:1]), "plays")
+        matches = stored_matches(wh.read("songs"), wh.read("artists"))
+        events = loadable_events(event_batch(logs_df(spark, logs), "plays"))
+        jobs = []
+        with monkeypatch.context() as patch:
+            patch.setattr("playmart.plans.loads.batch_dates", lambda rows, dates=batch_dates: jobs.append(1) or dates(rows))
+            if most is not None:
+                patch.setattr("playmart.plans.star.MAX_BROADCAST_BYTES", most)
+            for _ in range(2):  # a replay changes nothing
+                load_micro_batch(wh, events, matches, 0)
+        assert len(jobs) == (0 if most is None else 2)
+        tables.append({t: sorted(map(repr, wh.read(t).collect())) for t in ("time", "songplays")})
+        tables[-1]["users"] = sorted(map(repr, current_users(wh).collect()))
+    assert tables[0] == tables[1]
+    assert len(tables[0]["songplays"]) == 7
+
+
 def test_hourly_plays_survives_a_restart(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     checkpoint, output = new_location(spark, "hourly-test"), new_location(spark, "hourly-out")
