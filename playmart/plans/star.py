@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import calendar_columns
@@ -123,7 +123,7 @@ def few_new_songplays(songplays: DataFrame, events: DataFrame, matches: DataFram
 MAX_BROADCAST_BYTES = 100_000_000
 """Probes are broadcast up to this measured size; beyond it they are joined by shuffle."""
 MAX_POPULAR = 1000
-"""Songs with more than one in this many plays, so at most this many songs, stay out of that shuffle."""
+"""Songs with more than one in this many plays, so at most this many songs, always stay out of that shuffle."""
 
 
 def song_bytes() -> Column:
@@ -136,6 +136,19 @@ def probe_bytes(events: DataFrame) -> int:
     return events.agg(song_bytes()).first()[0] or 0
 
 
+def is_popular(probes: DataFrame, limit: int) -> Column:
+    """Whether a song of ``probes`` is among the most played: as many as take at
+    most ``limit`` bytes, and all with a large share of the ``_plays``."""
+    size = song_bytes().alias("size")  # one row per number of plays, so that few rows are summed up in order
+    named = probes.select("_plays", F.col("_probe_song").alias("song"), F.col("_probe_artist").alias("artist"))
+    counts = named.groupBy("_plays").agg(size, (F.count(F.lit(1)) * F.col("_plays")).alias("plays"))
+    taken = counts.withColumn("taken", F.sum("size").over(Window.orderBy(F.desc("_plays"))))
+    least = F.min(F.when(F.col("taken") <= limit, F.col("_plays")))
+    least, total = taken.agg(least, F.sum("plays")).first()
+    often = F.col("_plays") * MAX_POPULAR > (total or 0)
+    return often if least is None else often | (F.col("_plays") >= least)
+
+
 def resolve_bounded(
     events: DataFrame, matches: DataFrame, limit: int = MAX_BROADCAST_BYTES, size: int | None = None
 ) -> DataFrame:
@@ -147,7 +160,7 @@ def resolve_bounded(
     are broadcast into the catalog scan, and the hits (at most one per probe)
     are broadcast back to the events. Above the limit the probes are resolved
     by shuffle. The hits are then broadcast if they take less than it; if not,
-    only the most popular songs are, and the other plays are shuffled. Events that name no song stay out of
+    only the most played songs that fit are, and the other plays are shuffled. Events that name no song stay out of
     the joins. Matches without a ``duration`` are found by song and artist
     alone. ``size`` is what :func:`probe_bytes` gives, where known."""
     keys = [k for k, c in zip(PROBE_KEYS, MATCH_COLUMNS) if c in matches.columns]
@@ -178,12 +191,11 @@ def resolve_bounded(
         if probe_bytes(hits.select(*[F.col(f"_probe_{k}").alias(k) for k in keys])) <= limit:
             joined = join_back(events, F.broadcast(hits), "left")
         else:
-            total = resolved.agg(F.sum("_plays")).first()[0] or 0
-            is_popular = F.col("_plays") * MAX_POPULAR > total
-            popular = F.broadcast(resolved.where(is_popular))
+            often = is_popular(resolved, limit)
+            popular = F.broadcast(resolved.where(often))
             others_played = join_back(events, popular, "left_anti")
             joined = join_back(events, popular, "inner").unionAll(
-                join_back(others_played, resolved.where(~is_popular), "left")
+                join_back(others_played, resolved.where(~often), "left")
             )
     ids = [F.lit(None).cast(m.schema[c].dataType).alias(c) for c in ("song_id", "artist_id")]
     return joined.unionAll(others.select("*", *ids))

@@ -7,7 +7,7 @@ import io
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import best_match, resolve_song_ids
-from playmart.plans.star import probe_bytes, resolve_bounded
+from playmart.plans.star import is_popular, probe_bytes, resolve_bounded
 
 CATALOG = "title string, name string, duration double, song_id string, artist_id string"
 EVENTS = "k int, song string, artist string, length double"
@@ -63,3 +63,12 @@ def test_few_hits_spare_the_plays_a_shuffle(spark):
     assert "BroadcastHashJoin" in plan and "LeftAnti" not in plan
     expected = {r["k"]: r["song_id"] for r in resolve_song_ids(plays, matches).collect()}
     assert {r["k"]: r["song_id"] for r in resolved.collect()} == expected
+
+
+def test_the_most_played_songs_that_fit_are_popular(spark):
+    # made-up songs of 113 bytes each, none of which has a large share of the plays
+    rows = [(f"Song {i:04}", "Band", 1.0, 5000 - i) for i in range(2000)]
+    probes = spark.createDataFrame(rows, "_probe_song string, _probe_artist string, _probe_length double, _plays long")
+    popular = probes.where(is_popular(probes, 10 * 113 + 50))
+    assert sorted(r["_plays"] for r in popular.collect()) == list(range(4991, 5001))
+    assert probes.where(is_popular(probes, 0)).isEmpty()
